@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline import schemas
+from waitline.functions.barrier import once
 from waitline.schemas import METRICS, RESPONSE_KEY
 
 # Labels a response can carry.
@@ -28,19 +29,9 @@ def _numeric_array(metric: str) -> F.Column:
         f"THEN cast(e AS double) END)")
 
 
-def _once(*cols: F.Column) -> F.Column:
-    """Evaluate ``cols`` once per row behind a one-row generator.
-
-    Filters on a generator's outputs cannot be pushed below it, so the JSON
-    parse and the array decoding run exactly once per body even when a
-    caller filters on the label.
-    """
-    return F.inline(F.array(F.struct(*cols)))
-
-
 def _parsed(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body ``v`` and the ``failed`` flag."""
-    with_v = responses.select(*schemas.RESPONSES.fieldNames(), _once(
+    with_v = responses.select(*schemas.RESPONSES.fieldNames(), once(
         F.expr("try_parse_json(body)").alias("v")))
     body, status = F.col("body"), F.col("status")
     is_object = body.rlike(r"^\s*\{") & F.col("v").isNotNull()
@@ -68,7 +59,7 @@ def _decoded_with_shape(responses: DataFrame) -> DataFrame:
             f"try_variant_get(v, '$.{m}', 'array<variant>') IS NOT NULL"))
             .alias(f"_{m}_array"))
     return parsed.select(*schemas.RESPONSES.fieldNames(), "failed",
-                         _once(*cols))
+                         once(*cols))
 
 
 def _null_keys() -> F.Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from waitline.schemas import OBSERVATION_COLUMNS
 
-BOM = "﻿"
+BOM = "\ufeff"  # UTF-8 byte-order mark written before the header
 
 
 def write_observations(df: DataFrame, path: str) -> None:
