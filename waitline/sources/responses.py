@@ -21,18 +21,33 @@ DATA, EMPTY, MALFORMED, FAILED = "data", "empty", "malformed", "failed"
 _NUMERIC_VARIANT = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+_PURE_NUMERIC = r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\)|VOID)>$"
+_METRIC_STRUCT = "struct<" + ",".join(
+    f"{m}:array<double>" for m in METRICS) + ">"
+
+
 def _numeric_array(metric: str) -> F.Column:
-    """The metric's array with numbers as doubles and anything else NULL."""
-    return F.expr(
+    """The metric's array with numbers as doubles and anything else NULL.
+
+    Arrays holding only numbers and nulls (one cheap schema pass over the
+    parsed body says so) come from a single typed ``from_json`` pass; only
+    arrays with strings, booleans or objects take the per-element path.
+    """
+    pure = F.expr(f"schema_of_variant(variant_get(v, '$.{metric}'))") \
+        .rlike(_PURE_NUMERIC)
+    per_element = F.expr(
         f"transform(try_variant_get(v, '$.{metric}', 'array<variant>'), "
         f"e -> CASE WHEN schema_of_variant(e) RLIKE '{_NUMERIC_VARIANT}' "
         f"THEN cast(e AS double) END)")
+    return F.when(F.coalesce(pure, F.lit(False)),
+                  F.col("typed")[metric]).otherwise(per_element)
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body ``v`` and the ``failed`` flag."""
     with_v = responses.select(*schemas.RESPONSES.fieldNames(), once(
-        F.expr("try_parse_json(body)").alias("v")))
+        F.expr("try_parse_json(body)").alias("v"),
+        F.from_json("body", _METRIC_STRUCT).alias("typed")))
     body, status = F.col("body"), F.col("status")
     is_object = body.rlike(r"^\s*\{") & F.col("v").isNotNull()
     failed = (status.isNull() | (status >= 400) | body.isNull()
