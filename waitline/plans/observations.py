@@ -184,5 +184,15 @@ def unloaded_responses(spark: SparkSession, root: str) -> DataFrame:
             .select("store_id", "chunk_start", "fetched_at", "n_times"))
 
 
+def wait_forecast(spark: SparkSession, root: str, horizon_days: int = 7
+                  ) -> DataFrame:
+    """Predicted waits per store, clock slot and each of the next
+    ``horizon_days`` days after the last stored day."""
+    from waitline.operators import forecast
+    obs = Tables(spark, root).observations
+    last = obs.agg(F.max("obs_date")).first()[0]
+    return forecast.forecast(obs, last, horizon_days)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")
            and n not in ("annotations", "schemas")]
