@@ -50,6 +50,26 @@ def tolerant_equal(left: Column, right: Column,
             .otherwise(left == right))
 
 
+def tolerant_equal_numbers(left: Column, right: Column,
+                           rel_tol: float = REL_TOL) -> Column:
+    """``tolerant_equal`` for numeric columns, without going through text.
+
+    NULL and NaN are the null spellings of a number; the rest of the rule
+    is the same.
+    """
+    l_null = left.isNull() | F.isnan(left)
+    r_null = right.isNull() | F.isnan(right)
+    infinite = (F.abs(left) == F.lit(float("inf"))) | (
+        F.abs(right) == F.lit(float("inf")))
+    close = F.abs(left - right) <= F.lit(rel_tol) * F.greatest(
+        F.abs(left), F.abs(right))
+    return (F.when(l_null & r_null, F.lit(True))
+            .when(l_null | r_null, F.lit(False))
+            .when(left == right, F.lit(True))
+            .when(infinite, F.lit(False))
+            .otherwise(close))
+
+
 def value_text(col: Column) -> Column:
     """A typed value rendered as text for comparison and reporting."""
     return col.cast("string")

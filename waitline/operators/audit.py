@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitline.functions.values import tolerant_equal
+from waitline.functions.values import tolerant_equal, tolerant_equal_numbers
 from waitline.schemas import METRICS
 from waitline.sources import responses as rsp
 
@@ -88,14 +88,21 @@ def compare_rows(observations: DataFrame, sources: DataFrame,
                      *[F.get(F.col(m), F.col("row")).alias(f"src_{m}")
                        for m in METRICS])
     paired = stored.join(src, ["obs_date", "store_id", "row"], "inner")
+
+    def equal(c: str) -> F.Column:
+        # Clock text goes through the text rule; metrics are numbers on both
+        # sides, so the same rule is applied to them directly.
+        if c == "time":
+            return tolerant_equal(F.col("time"), F.col("src_time"))
+        return tolerant_equal_numbers(F.col(c).cast("double"),
+                                      F.col(f"src_{c}"))
     entries = [F.struct(F.lit(i).alias("col_idx"), F.lit(c).alias("column"),
                         F.col(c).cast("string").alias("stored_value"),
-                        F.col(f"src_{c}").cast("string").alias("source_value"))
+                        F.col(f"src_{c}").cast("string").alias("source_value"),
+                        equal(c).alias("equal"))
                for i, c in enumerate(COMPARED)]
-    long = paired.select("obs_date", "store_id", "row",
+    return paired.select("obs_date", "store_id", "row",
                          F.inline(F.array(*entries)))
-    return long.withColumn("equal", tolerant_equal(F.col("stored_value"),
-                                                   F.col("source_value")))
 
 
 def audit_verdicts(blocks: DataFrame, comparisons: DataFrame) -> DataFrame:

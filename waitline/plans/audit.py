@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.operators import audit as ops
+from waitline.session import cut_lineage
 from waitline.sources.tables import Tables
 
 DEFAULT_SEED = "42"
@@ -60,9 +61,15 @@ def check_blocks(spark: SparkSession, root: str) -> DataFrame:
     return ops.check_blocks(t.observations, ops.one_day_sources(t.responses))
 
 
+def _sources(t: Tables) -> DataFrame:
+    """Decoded latest one-day sources, materialized once: every audit
+    branch reads them, and decoding is the costly part."""
+    return cut_lineage(ops.one_day_sources(t.responses))
+
+
 def compare_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    sources = ops.one_day_sources(t.responses)
+    sources = _sources(t)
     blocks = ops.check_blocks(t.observations, sources)
     return ops.compare_rows(t.observations, sources, blocks).drop("col_idx")
 
@@ -80,7 +87,7 @@ def audit_report(spark: SparkSession, root: str, seed: str = DEFAULT_SEED,
 def full_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every stored store-day that has a landed one-day response."""
     t = Tables(spark, root)
-    sources = ops.one_day_sources(t.responses)
+    sources = _sources(t)
     obs = t.observations.join(sources.select("obs_date", "store_id"),
                               ["obs_date", "store_id"], "left_semi")
     blocks = ops.check_blocks(obs, sources)

@@ -59,12 +59,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/waitline-{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder.
-
-    Used before a job overwrites a table it has read, and after iterative
-    steps, so that a lost executor recomputes from the checkpoint rather than
-    from a source that has since changed.
+def cut_lineage(df, name: str = "stage"):
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder
+    and return a scan of it.
+
+    Used before a job overwrites a table it has read, and for intermediate
+    results that several branches read, so that each is computed once and a
+    lost executor recomputes from the written table rather than from a
+    source that may have changed.  Writing Parquet computes the frame once
+    (an uncached ``checkpoint`` computes it twice) and stores it compressed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

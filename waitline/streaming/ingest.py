@@ -81,7 +81,10 @@ def start_ingest(spark: SparkSession, responses_path: str, stores: DataFrame,
                     .collect()]
             if not days:
                 return
-            good.write.mode("append").partitionBy("obs_date").parquet(landed)
+            # One task per day writes that day's file, so the log does not
+            # fill with one small file per task and day.
+            (good.repartition("obs_date").write.mode("append")
+             .partitionBy("obs_date").parquet(landed))
         finally:
             typed.unpersist()
         log = (spark.read.parquet(landed)
