@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -115,3 +116,45 @@ def test_snapshot_and_store_changes(spark):
     sides = sorted((r.side, r.store_id)
                    for r in cat_ops.snapshot_changes(old, new).collect())
     assert sides == [("new", 2), ("new", 4), ("old", 2), ("old", 3)]
+
+
+def _catalog_root(spark, folder, stores_rows, pages, regions=("North",)):
+    """A data folder with a saved dimension and catalog pages, all made up
+    for the test."""
+    fetched = dt.datetime(2026, 3, 1)
+    spark.createDataFrame(stores_rows, schemas.STORES).write.parquet(
+        f"{folder}/stores.parquet")
+    spark.createDataFrame(
+        [(fetched, 200, json.dumps({"regions": list(regions)}))],
+        schemas.REGIONS_RAW).write.parquet(f"{folder}/regions_raw.parquet")
+    spark.createDataFrame(
+        [("North", i, fetched, 200, json.dumps({"stores": p}))
+         for i, p in enumerate(pages)],
+        schemas.STORES_RAW).write.parquet(f"{folder}/stores_raw.parquet")
+    return folder
+
+
+def test_store_refresh_writes_only_changes(spark, scratch):
+    from waitline.plans.catalog import refresh_stores
+    from waitline.sources.dimensions import load_stores
+    saved = [(7, "Harbour", "North", " 1 Quay Road"), (8, "Pier", "North",
+                                                        "2 Pier")]
+    same = [[store(8, "Pier", "North", "2 Pier")],
+            [store(7, "Harbour", "North", " 1 Quay Road")]]
+    root = _catalog_root(spark, f"{scratch}/a", saved, same)
+    target = f"{scratch}/a/stores.csv"
+    assert refresh_stores(spark, root, target).count() == 0
+    moved = [[store(8, "Pier", "North", "2 Pier"),
+              store(7, "Harbour", "North", " 9 Quay Road")]]
+    root = _catalog_root(spark, f"{scratch}/b", saved, moved)
+    target = f"{scratch}/b/stores.csv"
+    assert refresh_stores(spark, root, target).count() == 2
+    back = load_stores(spark, target).collect()
+    assert sorted(tuple(r) for r in back) == [
+        (7, "Harbour", "North", " 9 Quay Road"), (8, "Pier", "North",
+                                                  "2 Pier")]
+    with open([f"{target}/{n}" for n in os.listdir(target)
+               if n.endswith(".csv")][0], encoding="utf-8") as fh:
+        assert fh.read(1) == "\ufeff"
+    empty = _catalog_root(spark, f"{scratch}/c", saved, [[]])
+    assert refresh_stores(spark, empty, f"{scratch}/c/out").count() == 0

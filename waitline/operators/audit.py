@@ -45,6 +45,15 @@ def sample_store_days(observations: DataFrame, seed: str, n_days: int = 5,
             .filter(F.col("_rn") <= n_stores).select("obs_date", "store_id"))
 
 
+def select_store_days(observations: DataFrame, sample: DataFrame
+                      ) -> DataFrame:
+    """Stored rows of the sampled store-days.  The sample is bounded by
+    ``n_days * n_stores`` rows, so it is broadcast."""
+    return observations.join(F.broadcast(sample.select("obs_date",
+                                                       "store_id")),
+                             ["obs_date", "store_id"], "left_semi")
+
+
 def one_day_sources(responses: DataFrame) -> DataFrame:
     """The latest one-day response per store and day, decoded and labelled,
     keyed by ``(store_id, obs_date)``."""

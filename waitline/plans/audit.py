@@ -37,12 +37,10 @@ def run_sampled_audit(spark: SparkSession, root: str, seed: str | None = None,
     obs = observations if observations is not None else t.observations
     sample = ops.sample_store_days(obs, seed, n_days, n_stores)
     days = [r[0] for r in sample.select("obs_date").distinct().collect()]
-    chosen = (obs.filter(F.col("obs_date").isin(days))
-              .join(F.broadcast(sample), ["obs_date", "store_id"],
-                    "left_semi"))
-    sources = (ops.one_day_sources(
-        t.responses.filter(F.col("chunk_start").isin(days)))
-        .join(F.broadcast(sample), ["obs_date", "store_id"], "left_semi"))
+    chosen = ops.select_store_days(obs.filter(F.col("obs_date").isin(days)),
+                                   sample)
+    sources = ops.select_store_days(ops.one_day_sources(
+        t.responses.filter(F.col("chunk_start").isin(days))), sample)
     blocks = ops.check_blocks(chosen, sources)
     verdicts = ops.audit_verdicts(blocks,
                                   ops.compare_rows(chosen, sources, blocks))

@@ -12,11 +12,13 @@ def write_observations(df: DataFrame, path: str) -> None:
     """Write observations partitioned by ``obs_date``, replacing only the
     days present in ``df`` (dynamic partition overwrite).
 
-    Rows are clustered by day and store before the write so each day's
-    files hold whole store-days in ``seq`` order.
+    Rows are range-partitioned on ``(obs_date, store_id)`` and sorted, so a
+    large day is spread over many tasks (never one task per day), each task
+    writes files for only one or two days, and every file holds whole
+    store-days in ``seq`` order.
     """
     (df.select(*OBSERVATION_COLUMNS)
-     .repartition("obs_date")
+     .repartitionByRange("obs_date", "store_id")
      .sortWithinPartitions("obs_date", "store_id", "seq")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
