@@ -247,3 +247,28 @@ def rollover_diagnostics(dated: DataFrame) -> DataFrame:
                     (F.datediff("chunk_end", "chunk_start") + 1).cast("int")
                     .alias("requested_days"),
                     "found_days", "before_start", "bad_clocks"))
+
+
+def store_day_completeness(observations: DataFrame, low: float = 0.8,
+                           high: float = 1.2) -> DataFrame:
+    """Per stored store-day: samples against the store's usual count on
+    that weekday (the exact median over its stored days), flagging days
+    that look partial or padded before they are audited or used.
+
+    The median is taken per store and weekday over one row per stored day,
+    so each group holds at most one value per week of history.
+    """
+    per_day = (observations.groupBy("obs_date", "store_id")
+               .agg(F.count(F.lit(1)).alias("samples"))
+               .withColumn("weekday", (F.weekday("obs_date") + 1)
+                           .cast("int")))
+    usual = per_day.groupBy("store_id", "weekday").agg(
+        F.percentile("samples", 0.5).alias("usual_samples"))
+    ratio = F.col("samples") / F.col("usual_samples")
+    status = (F.when(ratio < low, F.lit("partial"))
+              .when(ratio > high, F.lit("extra"))
+              .otherwise(F.lit("normal")))
+    return (per_day.join(usual, ["store_id", "weekday"])
+            .select("obs_date", "store_id", "weekday", "samples",
+                    "usual_samples", ratio.alias("ratio"),
+                    status.alias("status")))

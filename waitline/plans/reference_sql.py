@@ -268,6 +268,21 @@ UNLOADED_RESPONSES = """
                         AND o.obs_date = latest.chunk_start)""".format(
     labels=_LABELS)
 
+STORE_DAY_COMPLETENESS = """
+    WITH d AS (SELECT obs_date, store_id,
+                      CAST(isodow(obs_date) AS INTEGER) AS weekday,
+                      count(*) AS samples
+               FROM observations GROUP BY obs_date, store_id),
+    u AS (SELECT store_id, weekday,
+                 quantile_cont(samples, 0.5) AS usual_samples
+          FROM d GROUP BY store_id, weekday)
+    SELECT obs_date, store_id, weekday, samples, usual_samples,
+           samples / usual_samples AS ratio,
+           CASE WHEN samples / usual_samples < 0.8 THEN 'partial'
+                WHEN samples / usual_samples > 1.2 THEN 'extra'
+                ELSE 'normal' END AS status
+    FROM d JOIN u USING (store_id, weekday)"""
+
 # Registered report name -> reference SQL.
 BY_QUERY = {
     "read_observation_range": READ_OBSERVATION_RANGE,
@@ -298,4 +313,5 @@ BY_QUERY = {
     "unmatched_responses": UNMATCHED_RESPONSES,
     "refetch_changes": REFETCH_CHANGES,
     "unloaded_responses": UNLOADED_RESPONSES,
+    "store_day_completeness": STORE_DAY_COMPLETENESS,
 }
