@@ -20,6 +20,19 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster; adjust to executor memory.  Shuffle
+# partitions start high and AQE coalesces them to the advisory size, so a
+# small daily load and a full backfill both get sensible task sizes.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "waitline",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
