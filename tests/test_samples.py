@@ -149,3 +149,16 @@ def test_upsert_new_day_keeps_repeats_unless_asked(spark):
     assert upsert_observations(old, new).count() == 2
     kept = upsert_observations(old, new, dedup_new_days=True).collect()
     assert [(r.wait_data, r.seq) for r in kept] == [(2, 0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_in_row_dates_match_window_dates(spark, data_dir, scale):
+    latest = rsp.labelled(rsp.latest_responses(
+        Tables(spark, f"{data_dir}/{scale}").responses))
+    cols = ["store_id", "chunk_start", "chunk_end", "pos", "time",
+            "obs_date", "seq", *METRICS]
+    window = samples.assign_dates(samples.explode_samples(latest)).select(
+        *cols)
+    in_row = samples.dated_samples(latest).select(*cols)
+    assert window.exceptAll(in_row).count() == 0
+    assert in_row.exceptAll(window).count() == 0

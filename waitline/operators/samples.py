@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitline.functions.barrier import once
 from waitline.functions.clock import clock_minutes
 from waitline.schemas import COUNT_METRICS, METRICS, RESPONSE_KEY, WAIT_METRICS
 from waitline.sources.responses import DATA
@@ -92,6 +93,43 @@ def assign_dates(samples: DataFrame, key: list[str] | None = None
             .drop("_m", "_next", "_ends"))
 
 
+def dated_samples(labelled_responses: DataFrame) -> DataFrame:
+    """``explode_samples`` followed by ``assign_dates``, computed in-row.
+
+    A body's samples all live in one row, so the rollover rule needs no
+    shuffle: the positions of day-ending rows are found once per body (one
+    pass over its clocks), and each exploded sample takes its date and
+    ``seq`` from that list, whose length is the number of day boundaries
+    the body reveals.  Gives the same rows as the window formulation.
+    """
+    data = labelled_responses.filter(F.col("label") == F.lit(DATA))
+    n = F.size("times")
+    minutes = F.transform("times", lambda t: clock_minutes(t))
+    step = data.select(*RESPONSE_KEY, "fetched_at", "times", *METRICS,
+                       once(minutes.alias("_m")))
+
+    def ends_day(i):
+        nxt = F.get(F.col("_m"), i + 1)
+        return (nxt != -1) & (F.get(F.col("_m"), i) > nxt)
+    ends = F.when(n >= 2, F.filter(F.sequence(F.lit(0), n - 2), ends_day)) \
+        .otherwise(F.array().cast("array<int>"))
+    step = step.select(*RESPONSE_KEY, "fetched_at", "times", *METRICS,
+                       once(ends.alias("_ends")))
+    exploded = step.select(*RESPONSE_KEY, "fetched_at", *METRICS, "_ends",
+                           F.posexplode("times").alias("pos", "time"))
+    pos = F.col("pos")
+    before = F.size(F.filter("_ends", lambda p: p < pos))
+    after = F.size("_ends") - before
+    day_start = F.aggregate("_ends", F.lit(0),
+                            lambda acc, p: F.when(p < pos, p + 1)
+                            .otherwise(acc))
+    return exploded.select(
+        *RESPONSE_KEY, "fetched_at", pos.cast("int").alias("pos"), "time",
+        *[F.get(F.col(m), pos).alias(m) for m in METRICS],
+        F.date_sub(F.col("chunk_end"), after).alias("obs_date"),
+        (pos - day_start).cast("int").alias("seq"))
+
+
 def attach_identity(dated: DataFrame, stores: DataFrame) -> DataFrame:
     """Prefix samples with ``region``, ``store_id`` and ``store_name``.
 

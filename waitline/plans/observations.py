@@ -164,10 +164,9 @@ def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollover_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    from waitline.plans.responses import explode_samples
-    from waitline.operators.samples import assign_dates
-    return quality.rollover_diagnostics(
-        assign_dates(explode_samples(spark, root)))
+    from waitline.operators.samples import dated_samples
+    latest = rsp.labelled(rsp.latest_responses(Tables(spark, root).responses))
+    return quality.rollover_diagnostics(dated_samples(latest))
 
 
 def unloaded_responses(spark: SparkSession, root: str) -> DataFrame:

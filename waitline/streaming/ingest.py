@@ -31,8 +31,7 @@ def _typed(batch: DataFrame, stores: DataFrame) -> DataFrame:
     # Rows equal in key and fetch time are copies of one landing.
     copies = [*schemas.RESPONSE_KEY, "fetched_at"]
     labelled = rsp.labelled(rsp.one_day(batch).dropDuplicates(copies))
-    dated = samples.assign_dates(samples.explode_samples(labelled),
-                                 key=[*schemas.RESPONSE_KEY, "fetched_at"])
+    dated = samples.dated_samples(labelled)
     return samples.attach_identity(samples.normalize_metrics(dated), stores)
 
 
@@ -122,7 +121,7 @@ def start_daily_summary(spark: SparkSession, responses_path: str,
         key = ["store_id", "chunk_start"]
         labelled = rsp.labelled(rsp.one_day(batch))
         newest = rsp.latest_responses(labelled)
-        dated = samples.assign_dates(samples.explode_samples(newest))
+        dated = samples.dated_samples(newest)
         counts = (dated.join(dim, "store_id", "left_semi")
                   .groupBy(*key, "fetched_at", "obs_date")
                   .agg(F.count(F.lit(1)).alias("samples")))
