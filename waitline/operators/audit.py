@@ -23,6 +23,29 @@ def _hash(seed: str, *parts: F.Column) -> F.Column:
     return F.md5(F.concat_ws("|", F.lit(seed), *parts))
 
 
+def sample_days(observations: DataFrame, seed: str, n_days: int = 5
+                ) -> DataFrame:
+    """Up to ``n_days`` distinct stored days, ordered by ``md5(seed|date)``
+    then date: a top-``n_days`` over distinct days."""
+    day_text = F.date_format("obs_date", "yyyy-MM-dd")
+    return (observations.select("obs_date").distinct()
+            .orderBy(_hash(seed, day_text), "obs_date").limit(n_days))
+
+
+def sample_stores(observations: DataFrame, days: DataFrame, seed: str,
+                  n_stores: int = 10) -> DataFrame:
+    """Within each chosen day, up to ``n_stores`` distinct stored stores,
+    ordered by ``md5(seed|date|store_id)`` then id.  The per-day rank limit
+    is applied by Spark before the shuffle."""
+    day_text = F.date_format("obs_date", "yyyy-MM-dd")
+    pairs = (observations.join(F.broadcast(days), "obs_date", "left_semi")
+             .select("obs_date", "store_id").distinct())
+    w = Window.partitionBy("obs_date").orderBy(
+        _hash(seed, day_text, F.col("store_id").cast("string")), "store_id")
+    return (pairs.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") <= n_stores).select("obs_date", "store_id"))
+
+
 def sample_store_days(observations: DataFrame, seed: str, n_days: int = 5,
                       n_stores: int = 10) -> DataFrame:
     """Seeded uniform sample without replacement: up to ``n_days`` stored
@@ -30,19 +53,11 @@ def sample_store_days(observations: DataFrame, seed: str, n_days: int = 5,
 
     Days are ordered by ``md5(seed|date)`` and stores by
     ``md5(seed|date|store_id)``, ties broken by the key, so the sample is
-    reproducible from the seed.  The day pick is a top-``n_days`` over
-    distinct days; the store pick is a per-day rank limit that Spark applies
-    before the shuffle.
+    reproducible from the seed.  A store renamed within a day appears once.
     """
-    day_text = F.date_format("obs_date", "yyyy-MM-dd")
-    days = (observations.select("obs_date").distinct()
-            .orderBy(_hash(seed, day_text), "obs_date").limit(n_days))
-    pairs = (observations.select("obs_date", "store_id").distinct()
-             .join(F.broadcast(days), "obs_date", "left_semi"))
-    w = Window.partitionBy("obs_date").orderBy(
-        _hash(seed, day_text, F.col("store_id").cast("string")), "store_id")
-    return (pairs.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") <= n_stores).select("obs_date", "store_id"))
+    return sample_stores(observations,
+                         sample_days(observations, seed, n_days), seed,
+                         n_stores)
 
 
 def select_store_days(observations: DataFrame, sample: DataFrame

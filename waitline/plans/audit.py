@@ -35,10 +35,13 @@ def run_sampled_audit(spark: SparkSession, root: str, seed: str | None = None,
     seed = seed if seed is not None else secrets.token_hex(8)
     t = Tables(spark, root)
     obs = observations if observations is not None else t.observations
-    sample = ops.sample_store_days(obs, seed, n_days, n_stores)
-    days = [r[0] for r in sample.select("obs_date").distinct().collect()]
-    chosen = ops.select_store_days(obs.filter(F.col("obs_date").isin(days)),
-                                   sample)
+    # At most n_days dates: collected, they prune every later scan.
+    days = [r[0] for r in ops.sample_days(obs, seed, n_days).collect()]
+    on_days = obs.filter(F.col("obs_date").isin(days))
+    sample = ops.sample_stores(on_days, ops.sample_days(on_days, seed,
+                                                        n_days),
+                               seed, n_stores)
+    chosen = ops.select_store_days(on_days, sample)
     sources = ops.select_store_days(ops.one_day_sources(
         t.responses.filter(F.col("chunk_start").isin(days))), sample)
     blocks = ops.check_blocks(chosen, sources)
