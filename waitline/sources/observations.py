@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitline import schemas
@@ -26,6 +26,41 @@ def read_observations(spark: SparkSession, path: str, start=None, end=None,
     return filter_date_range(df, "obs_date", start, end)
 
 
+_DAY_IN_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet$"
+
+
+def read_daily_files(spark: SparkSession, path: str, start=None, end=None,
+                     skip_corrupt: bool = False) -> DataFrame:
+    """Observations kept as one flat ``<prefix>_<YYYY-MM-DD>.parquet`` file
+    per day, without ``obs_date`` or ``seq`` columns.
+
+    The day comes from the file name and ``seq`` from the row's position
+    among the rows of its store in that file (``_metadata.row_index``).  The
+    date filter applies to the file-name date, so unneeded days are read
+    only for their names.
+    """
+    reader = spark.read
+    if skip_corrupt:
+        reader = reader.option("ignoreCorruptFiles", "true")
+    raw = reader.parquet(path)
+    # File names are percent-encoded except for '+'.
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    day = F.to_date(F.regexp_extract(name, _DAY_IN_NAME, 1), "yyyy-MM-dd")
+    df = raw.select("*", day.alias("obs_date"),
+                    F.col("_metadata.file_path").alias("_file"),
+                    F.col("_metadata.row_index").alias("_row"))
+    df = filter_date_range(df, "obs_date", start, end)
+    w = Window.partitionBy("_file", "store_id").orderBy("_row")
+    present = set(raw.columns)
+    cols = [F.col(c) if c in present else F.lit(None).cast(t).alias(c)
+            for c, t in [(f.name, f.dataType.simpleString())
+                         for f in schemas.OBSERVATIONS.fields
+                         if f.name not in ("seq", "obs_date")]]
+    return df.select(*cols, (F.row_number().over(w) - 1).cast("int")
+                     .alias("seq"), "obs_date") \
+        .select(*schemas.OBSERVATION_COLUMNS)
+
+
 def filter_date_range(df: DataFrame, column: str, start=None,
                       end=None) -> DataFrame:
     """Inclusive range filter; a missing bound is unbounded."""
