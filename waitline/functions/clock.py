@@ -15,9 +15,9 @@ def clock_minutes(time: Column | str) -> Column:
     reads as unreadable too.
     """
     col = F.col(time) if isinstance(time, str) else time
+    # A text that does not match gives empty groups, which cast to NULL.
     hours = F.regexp_extract(col, _CLOCK, 1)
     minutes = F.regexp_extract(col, _CLOCK, 2)
     value = (hours.try_cast("bigint") * F.lit(60)
              + minutes.try_cast("bigint"))
-    parsed = F.when(col.rlike(_CLOCK), value)
-    return F.coalesce(parsed.try_cast("int"), F.lit(-1)).cast("int")
+    return F.coalesce(value.try_cast("int"), F.lit(-1)).cast("int")
