@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitline import schemas
 from waitline.functions.dates import as_date, yesterday_at
 from waitline.operators import profiles, quality
 from waitline.sources import dimensions
@@ -200,4 +199,4 @@ def store_day_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")
-           and n not in ("annotations", "schemas")]
+           and n != "annotations"]
