@@ -196,7 +196,3 @@ def wait_forecast(spark: SparkSession, root: str, horizon_days: int = 7
 def store_day_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Stored store-days against the store's usual sample count."""
     return quality.store_day_completeness(Tables(spark, root).observations)
-
-
-__all__ = [n for n in dir() if not n.startswith("_")
-           and n != "annotations"]

@@ -22,8 +22,9 @@ def read_observations(spark: SparkSession, path: str, start=None, end=None,
     reader = spark.read
     if skip_corrupt:
         reader = reader.option("ignoreCorruptFiles", "true")
-    df = reader.parquet(path).select(*schemas.OBSERVATION_COLUMNS)
-    return filter_date_range(df, "obs_date", start, end)
+    df = reader.schema(schemas.OBSERVATIONS).parquet(path)
+    return filter_date_range(df.select(*schemas.OBSERVATION_COLUMNS),
+                             "obs_date", start, end)
 
 
 _DAY_IN_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet$"
