@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from waitline.functions.barrier import once
 from waitline.functions.clock import clock_minutes
+from waitline.operators.joins import (DIMENSION_BROADCAST_ROWS,
+                                      bounded_broadcast)
 from waitline.schemas import COUNT_METRICS, METRICS, RESPONSE_KEY, WAIT_METRICS
 from waitline.sources.responses import DATA
 
@@ -130,13 +132,18 @@ def dated_samples(labelled_responses: DataFrame) -> DataFrame:
         (pos - day_start).cast("int").alias("seq"))
 
 
-def attach_identity(dated: DataFrame, stores: DataFrame) -> DataFrame:
+def attach_identity(dated: DataFrame, stores: DataFrame,
+                    broadcast_rows: int | None = DIMENSION_BROADCAST_ROWS
+                    ) -> DataFrame:
     """Prefix samples with ``region``, ``store_id`` and ``store_name``.
 
     An inner equi-join on ``store_id``: a store outside the dimension gives
-    nothing, a store listed twice gives each sample once per listing.
-    Catalyst/AQE broadcast the dimension when its measured size allows and
-    fall back to a shuffle join otherwise.
+    nothing, a store listed twice gives each sample once per listing.  The
+    dimension is broadcast when it has at most ``broadcast_rows`` rows
+    (checked with a count), so the samples are never shuffled for it;
+    beyond that, or with ``None``, Spark and AQE choose the join.
     """
     dim = stores.select("store_id", "region", "store_name")
+    if broadcast_rows is not None:
+        dim = bounded_broadcast(dim, broadcast_rows)
     return dated.join(dim, "store_id", "inner")

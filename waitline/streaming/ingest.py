@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waitline import schemas
 from waitline.operators import samples
+from waitline.operators.joins import bounded_broadcast
 from waitline.operators.merge import incoming_order, upsert_observations
 from waitline.session import apply_job_conf, cut_lineage
 from waitline.sources import responses as rsp
@@ -114,7 +115,7 @@ def start_daily_summary(spark: SparkSession, responses_path: str,
     """
     stream = read_stream(spark, responses_path,
                          max_files_per_trigger=max_files_per_trigger)
-    dim = stores.select("store_id").distinct()
+    dim = bounded_broadcast(stores.select("store_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_job_conf(spark)
