@@ -158,3 +158,90 @@ def test_store_refresh_writes_only_changes(spark, scratch):
         assert fh.read(1) == "\ufeff"
     empty = _catalog_root(spark, f"{scratch}/c", saved, [[]])
     assert refresh_stores(spark, empty, f"{scratch}/c/out").count() == 0
+
+
+def py_legacy(path, content):
+    """A plain-Python statement of the legacy path and content rules."""
+    import re
+    m = re.fullmatch(r"data/([^/]+)/([^/]+)", path)
+    out = {"status": None, "obs_date": None, "region": None,
+           "store_id": None, "store_name": None, "rows": []}
+    day = None
+    if m and re.fullmatch(r"202\d-\d\d-\d\d", m.group(1)):
+        try:
+            day = dt.date.fromisoformat(m.group(1))
+        except ValueError:
+            day = None
+    if day is None:
+        out["status"] = "skipped_folder"
+        return out
+    out["obs_date"] = day
+    name = m.group(2)
+    parts = name[:-4].split("_", 2) if name.endswith(".csv") else []
+    if len(parts) < 3:
+        out["status"] = "skipped_name"
+        return out
+    out["region"], out["store_name"] = parts[0], parts[2]
+    try:
+        out["store_id"] = int(parts[1].strip())
+    except ValueError:
+        out["status"] = "rejected_id"
+        return out
+    text = content[1:] if content.startswith("\ufeff") else content
+    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+    lines = [ln for ln in lines if ln != ""]
+    header = lines[0].split(",") if lines else []
+
+    def cell(cells, col):
+        if col not in header:
+            return None
+        i = header.index(col)
+        return cells[i] if i < len(cells) else None
+
+    def num(v):
+        if v is None or v == "" or v.lower() == "nan":
+            return None
+        try:
+            return float(v)
+        except ValueError:
+            return "bad"
+    for ln in lines[1:]:
+        cells = ln.split(",")
+        row = {"time": cell(cells, "time")}
+        for c in ("wait_data", "actual_wait_data"):
+            v = num(cell(cells, c))
+            if v == "bad" or (v is not None and v != int(v)):
+                out["status"], out["rows"] = "rejected_value", []
+                return out
+            row[c] = None if v is None else int(v)
+        for c in ("calls_data", "new_tickets_data"):
+            v = num(cell(cells, c))
+            row[c] = None if v in (None, "bad") else v
+        out["rows"].append(row)
+    out["status"] = "accepted"
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_legacy_matches_python(spark, data_dir, scale):
+    from waitline.sources.tables import Tables
+    table = Tables(spark, f"{data_dir}/{scale}").legacy_files
+    files = {r.path: r.content for r in table.collect()}
+    inv = {r.path: r for r in legacy.legacy_file_inventory(table).collect()}
+    rows = {}
+    for r in legacy.read_legacy_files(table).collect():
+        rows.setdefault(r.path, []).append(r)
+    for path, content in files.items():
+        want = py_legacy(path, content)
+        got = inv[path]
+        assert got.status == want["status"], path
+        assert (got.obs_date, got.region, got.store_id, got.store_name) == (
+            want["obs_date"], want["region"], want["store_id"],
+            want["store_name"]), path
+        mine = sorted(rows.get(path, []), key=lambda r: r.line)
+        assert [r.line for r in mine] == list(range(len(want["rows"])))
+        for r, w in zip(mine, want["rows"]):
+            assert (r.time, r.wait_data, r.actual_wait_data, r.calls_data,
+                    r.new_tickets_data) == (
+                w["time"], w["wait_data"], w["actual_wait_data"],
+                w["calls_data"], w["new_tickets_data"]), (path, r.line)
