@@ -36,3 +36,16 @@ def test_forecast_covers_coming_days_only(spark, data_dir):
     assert out.filter(F.col("predicted_wait") < 0).count() == 0
     assert out.select("store_id", "forecast_date", "slot_start").distinct() \
         .count() == out.count()
+
+
+def test_held_out_accuracy_per_store(spark, data_dir):
+    obs = Tables(spark, f"{data_dir}/sf0.01").observations
+    acc = forecast.held_out_accuracy(obs, 7).collect()
+    assert acc and all(r.mae >= 0 and r.baseline_mae >= 0 for r in acc)
+    rows = forecast.training_rows(obs)
+    last = rows.agg(F.max("day")).first()[0]
+    held = rows.filter(F.col("day") > last - 7).count()
+    assert sum(r.cells for r in acc) == held
+    total = sum(r.mae * r.cells for r in acc)
+    base = sum(r.baseline_mae * r.cells for r in acc)
+    assert total < base

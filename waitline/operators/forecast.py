@@ -135,3 +135,34 @@ def forecast(observations: DataFrame, as_of: dt.date, horizon_days: int = 7,
                        slot_text.alias("slot_start"),
                        F.col("prediction").alias("predicted_wait"),
                        *FEATURES)
+
+
+def held_out_accuracy(observations: DataFrame, holdout_days: int = 7
+                      ) -> DataFrame:
+    """Per store, one-day-ahead error of a model fitted on all but the last
+    ``holdout_days`` stored days, measured on those days.
+
+    ``mae`` and ``bias`` are the model's, ``baseline_mae`` that of the
+    recent-slot mean alone, all weighted by samples per cell.
+    """
+    rows = training_rows(observations)
+    cut = rows.agg(F.max("day")).first()[0]
+    if cut is None:
+        return rows.limit(0).select(
+            "store_id", F.lit(0).cast("bigint").alias("cells"),
+            *[F.lit(None).cast("double").alias(c)
+              for c in ("mae", "bias", "baseline_mae")])
+    cut -= holdout_days
+    model = fit(rows.filter(F.col("day") <= cut))
+    pred = model.predict(rows.filter(F.col("day") > cut))
+    n = F.col("n")
+
+    def weighted(x):
+        return F.sum(x * n) / F.sum(n)
+    err = F.col("prediction") - F.col("wait")
+    return (pred.groupBy("store_id")
+            .agg(F.count(F.lit(1)).alias("cells"),
+                 weighted(F.abs(err)).alias("mae"),
+                 weighted(err).alias("bias"),
+                 weighted(F.abs(F.col("recent_slot") - F.col("wait")))
+                 .alias("baseline_mae")))

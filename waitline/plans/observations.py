@@ -196,3 +196,12 @@ def wait_forecast(spark: SparkSession, root: str, horizon_days: int = 7
 def store_day_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Stored store-days against the store's usual sample count."""
     return quality.store_day_completeness(Tables(spark, root).observations)
+
+
+def forecast_accuracy(spark: SparkSession, root: str, holdout_days: int = 7
+                      ) -> DataFrame:
+    """Per store, held-out error of the wait forecast on the last stored
+    week, beside the recent-slot baseline."""
+    from waitline.operators import forecast
+    return forecast.held_out_accuracy(Tables(spark, root).observations,
+                                      holdout_days)
