@@ -127,6 +127,7 @@ def test_short_and_null_metrics_are_malformed(spark):
 
 
 def _obs(spark, day, rows):
+    """Stored rows made up for the test."""
     return spark.createDataFrame(
         [("R", 7, "S", t, w, None, None, None, i, day)
          for i, (t, w) in enumerate(rows)], schemas.OBSERVATIONS)
