@@ -162,3 +162,33 @@ def test_in_row_dates_match_window_dates(spark, data_dir, scale):
     in_row = samples.dated_samples(latest).select(*cols)
     assert window.exceptAll(in_row).count() == 0
     assert in_row.exceptAll(window).count() == 0
+
+
+def test_union_batches_aligns_by_name(spark):
+    from waitline.operators.merge import union_batches
+    # Rows made up for the test.
+    a = spark.createDataFrame([(1, "x")], "store_id long, time string")
+    b = spark.createDataFrame([("y", 2, 5)],
+                              "time string, store_id long, wait_data long")
+    rows = sorted(tuple(r) for r in union_batches(a, b, a).collect())
+    assert rows == [(1, "x", None), (1, "x", None), (2, "y", 5)]
+
+
+def test_bounded_broadcast_falls_back_beyond_the_bound(spark):
+    from waitline.operators.joins import bounded_broadcast
+    big = spark.range(0, 50).withColumnRenamed("id", "store_id")
+    facts = spark.range(0, 1000).selectExpr("id % 50 AS store_id")
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+    small = facts.join(bounded_broadcast(big, 100), "store_id")
+    assert "BroadcastHashJoin" in plan(small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = facts.join(bounded_broadcast(big, 10), "store_id")
+        assert "BroadcastHashJoin" not in plan(large)
+        assert large.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

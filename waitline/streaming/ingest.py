@@ -64,6 +64,10 @@ def start_ingest(spark: SparkSession, responses_path: str, stores: DataFrame,
     on the set of landed rows, so batch boundaries and replays do not change
     the result.  No watermark: late rows for old days are merged.
     """
+    if base_observations.rstrip("/") == target.rstrip("/"):
+        raise ValueError(
+            "the base store and the target must differ: each batch rebuilds "
+            "its days from the base as it was before the stream started")
     stream = read_stream(spark, responses_path,
                          max_files_per_trigger=max_files_per_trigger)
 
