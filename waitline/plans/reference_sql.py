@@ -283,6 +283,49 @@ STORE_DAY_COMPLETENESS = """
                 ELSE 'normal' END AS status
     FROM d JOIN u USING (store_id, weekday)"""
 
+SAMPLE_STORE_DAYS = """
+    WITH days AS (
+        SELECT obs_date FROM (SELECT DISTINCT obs_date FROM observations) d
+        ORDER BY md5(concat_ws('|', '42', strftime(obs_date, '%Y-%m-%d'))),
+                 obs_date
+        LIMIT 5)
+    SELECT obs_date, store_id FROM (
+        SELECT obs_date, store_id, row_number() OVER (
+                   PARTITION BY obs_date
+                   ORDER BY md5(concat_ws('|', '42',
+                                          strftime(obs_date, '%Y-%m-%d'),
+                                          CAST(store_id AS VARCHAR))),
+                            store_id) AS rn
+        FROM (SELECT DISTINCT obs_date, store_id FROM observations
+              WHERE obs_date IN (SELECT obs_date FROM days)) p) t
+    WHERE rn <= 10"""
+
+CHECK_BLOCKS = """
+    WITH stored AS (SELECT obs_date, store_id, count(*) AS stored_rows
+                    FROM observations GROUP BY obs_date, store_id),
+    src AS (
+        SELECT store_id, chunk_start AS obs_date, label, n_times
+        FROM ({labels}) l WHERE chunk_start = chunk_end
+        QUALIFY row_number() OVER (PARTITION BY store_id, chunk_start,
+                                   chunk_end ORDER BY fetched_at DESC) = 1)
+    SELECT s.obs_date, s.store_id, s.stored_rows,
+           CASE WHEN src.label = 'data' THEN CAST(src.n_times AS BIGINT) END
+               AS source_rows,
+           CASE WHEN src.label IS DISTINCT FROM 'data' THEN 'ghost'
+                WHEN s.stored_rows <> src.n_times THEN 'length_mismatch'
+                ELSE 'same_length' END AS status
+    FROM stored s LEFT JOIN src USING (obs_date, store_id)""".format(
+    labels=_LABELS)
+
+DATA_FRESHNESS = """
+    WITH last AS (SELECT store_id, max(obs_date) AS last_day
+                  FROM observations GROUP BY store_id)
+    SELECT i.store_id, last.last_day,
+           CAST(CAST(timezone('UTC', now()) + INTERVAL 8 HOUR AS DATE) - 1
+                - last.last_day AS INTEGER) AS lag_days
+    FROM (SELECT DISTINCT store_id FROM stores) i
+    LEFT JOIN last USING (store_id)"""
+
 # Registered report name -> reference SQL.
 BY_QUERY = {
     "read_observation_range": READ_OBSERVATION_RANGE,
@@ -314,4 +357,7 @@ BY_QUERY = {
     "refetch_changes": REFETCH_CHANGES,
     "unloaded_responses": UNLOADED_RESPONSES,
     "store_day_completeness": STORE_DAY_COMPLETENESS,
+    "sample_store_days": SAMPLE_STORE_DAYS,
+    "check_blocks": CHECK_BLOCKS,
+    "data_freshness": DATA_FRESHNESS,
 }
