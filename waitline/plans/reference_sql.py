@@ -326,6 +326,33 @@ DATA_FRESHNESS = """
     FROM (SELECT DISTINCT store_id FROM stores) i
     LEFT JOIN last USING (store_id)"""
 
+# Store objects of the usable pages of the listed regions.
+_CATALOG = """
+    WITH latest AS (SELECT body FROM regions_raw
+                    ORDER BY fetched_at DESC LIMIT 1),
+    names AS (SELECT unnest(CAST(json_extract(body, '$.regions')
+                                 AS VARCHAR[])) AS region FROM latest),
+    pages AS (SELECT body FROM stores_raw
+              WHERE region IN (SELECT region FROM names)
+                AND status IS NOT NULL AND status < 400
+                AND coalesce(json_valid(body), false)),
+    objs AS (SELECT unnest(CAST(json_extract(body, '$.stores')
+                                AS JSON[])) AS s FROM pages
+             WHERE json_type(body, '$.stores') = 'ARRAY')
+    SELECT TRY_CAST(s ->> 'id' AS BIGINT) AS store_id,
+           s ->> 'name' AS store_name, s ->> 'region' AS region,
+           s ->> 'address' AS address
+    FROM objs"""
+
+DECODE_CATALOG = _CATALOG
+
+CATALOG_DUPLICATE_STORES = """
+    SELECT store_id, count(*) AS listings,
+           list_sort(list_distinct(list(region) FILTER (
+               WHERE region IS NOT NULL))) AS regions
+    FROM ({catalog}) c GROUP BY store_id HAVING count(*) > 1""".format(
+    catalog=_CATALOG)
+
 # Registered report name -> reference SQL.
 BY_QUERY = {
     "read_observation_range": READ_OBSERVATION_RANGE,
@@ -360,4 +387,6 @@ BY_QUERY = {
     "sample_store_days": SAMPLE_STORE_DAYS,
     "check_blocks": CHECK_BLOCKS,
     "data_freshness": DATA_FRESHNESS,
+    "decode_catalog": DECODE_CATALOG,
+    "catalog_duplicate_stores": CATALOG_DUPLICATE_STORES,
 }
