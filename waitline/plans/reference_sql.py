@@ -353,6 +353,50 @@ CATALOG_DUPLICATE_STORES = """
     FROM ({catalog}) c GROUP BY store_id HAVING count(*) > 1""".format(
     catalog=_CATALOG)
 
+SNAPSHOT_CHANGES = """
+    WITH old AS (SELECT store_id, store_name, region, address FROM stores),
+    new AS ({catalog})
+    SELECT 'old' AS side, * FROM (SELECT * FROM old EXCEPT ALL
+                                  SELECT * FROM new) o
+    UNION ALL
+    SELECT 'new' AS side, * FROM (SELECT * FROM new EXCEPT ALL
+                                  SELECT * FROM old) n""".format(
+    catalog=_CATALOG)
+
+CATALOG_REGION_STATUS = """
+    WITH latest AS (SELECT status, body FROM regions_raw
+                    ORDER BY fetched_at DESC LIMIT 1),
+    names AS (
+        SELECT DISTINCT unnest(CAST(json_extract(body, '$.regions')
+                                    AS VARCHAR[])) AS region
+        FROM latest
+        WHERE status IS NOT NULL AND status < 400
+          AND coalesce(json_valid(body), false)
+          AND json_type(body, '$.regions') = 'ARRAY'),
+    p AS (
+        SELECT region,
+               status IS NULL OR status >= 400
+                   OR NOT coalesce(json_valid(body), false) AS failed,
+               coalesce(json_type(body, '$.stores') = 'ARRAY', false)
+                   AS has_list,
+               coalesce(json_array_length(body, '$.stores'), 0) AS n
+        FROM stores_raw),
+    per AS (
+        SELECT region, count(*) AS pages,
+               count(*) FILTER (WHERE failed) AS failed_pages,
+               count(*) FILTER (WHERE NOT failed AND (NOT has_list OR n = 0))
+                   AS empty_pages,
+               CAST(sum(CASE WHEN NOT failed AND has_list THEN n ELSE 0 END)
+                    AS BIGINT) AS stores
+        FROM p GROUP BY region)
+    SELECT r.region, r.region IN (SELECT region FROM names) AS listed,
+           coalesce(pages, 0) AS pages,
+           coalesce(failed_pages, 0) AS failed_pages,
+           coalesce(empty_pages, 0) AS empty_pages,
+           coalesce(stores, 0) AS stores
+    FROM (SELECT region FROM names UNION SELECT region FROM stores_raw) r
+    LEFT JOIN per USING (region)"""
+
 # Registered report name -> reference SQL.
 BY_QUERY = {
     "read_observation_range": READ_OBSERVATION_RANGE,
@@ -389,4 +433,6 @@ BY_QUERY = {
     "data_freshness": DATA_FRESHNESS,
     "decode_catalog": DECODE_CATALOG,
     "catalog_duplicate_stores": CATALOG_DUPLICATE_STORES,
+    "snapshot_changes": SNAPSHOT_CHANGES,
+    "catalog_region_status": CATALOG_REGION_STATUS,
 }
