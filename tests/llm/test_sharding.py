@@ -3,11 +3,11 @@ from collections import Counter
 
 import pytest
 
-from waitline.llm import sharding
+from waitline.llm import numbering, sharding
 
 
 def test_slots_shares_and_growth(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "_BLOCK_ROWS", 50)
+    monkeypatch.setattr(numbering, "BLOCK_ROWS", 50)
     data = [(i, None if i % 9 == 0 else "é" * (i % 5), 1) for i in range(3000)]
     data += [(7, "again", 1)] * 40 + [(None, "x", 1)] * 3
     docs = spark.createDataFrame(data, "doc_id long, text string, shard int")

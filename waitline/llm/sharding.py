@@ -10,15 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitline.llm.numbering import numbered
 from waitline.session import cut_lineage
 from waitline.sources.tables import read_table
 
-# Rows that share a numbering task within a shard, on average.
-_BLOCK_ROWS = 10_000
-
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     """The shard that ``key`` falls into: shard ``i`` gets a share of the
@@ -55,22 +53,10 @@ def assign_shards(docs: DataFrame, weights: Sequence[float],
         rendezvous_shard(key, weights).alias("shard"),
         rendezvous_shard(key, grown).alias("grown_shard")), "shards")
 
-    # Number blocks of each shard in parallel, then shift them past each other.
-    blocks = math.ceil(rows.count() / (_BLOCK_ROWS * len(weights))) or 1
-    rows = rows.withColumn("block", F.pmod(
-        F.xxhash64("doc_id", "size", "text_crc32"), F.lit(blocks)))
-    before = Window.partitionBy("shard").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    shifts = rows.groupBy("shard", "block").agg(
-        F.count("*").alias("n")).select(
-        "shard", "block",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
-    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy(
-        "doc_id", "size", "text_crc32"))
-    return rows.withColumn("place", place).join(
-        shifts, ["shard", "block"]).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
-        (F.col("shift") + F.col("place") - 1).alias("slot"), "grown_shard")
+    return numbered(rows, "shard", ["doc_id", "size", "text_crc32"], "slot"
+                    ).select("doc_id", "size", "text_crc32",
+                             F.lit("key").alias("law"), "shard", "slot",
+                             "grown_shard")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
