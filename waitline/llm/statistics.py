@@ -20,7 +20,7 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
-def _group_sizes(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+def group_sizes(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each item, how many items of its text have the same hash."""
     keys = tx.mix(hashes + (doc.astype(np.uint64) + np.uint64(1))
                   * np.uint64(0xA24BAED4963EE407))
@@ -48,7 +48,7 @@ def document_statistics(texts: tx.Texts) -> dict[str, np.ndarray]:
     leads = (data & 0xC0) != 0x80
 
     first, grams = tx.window_hashes(words, 3)
-    repeated = first[_group_sizes(grams, words.doc[first]) > 1]
+    repeated = first[group_sizes(grams, words.doc[first]) > 1]
     covered = np.zeros(len(words.doc), bool)
     for i in range(3):
         covered[repeated + i] = True
@@ -64,7 +64,7 @@ def document_statistics(texts: tx.Texts) -> dict[str, np.ndarray]:
     full = inked[end] > inked[begin]
     begin, end = begin[full], end[full]
     doc = np.searchsorted(offsets, begin, "right") - 1
-    lines = _group_sizes(tx.byte_range_hashes(data, begin, end), doc)
+    lines = group_sizes(tx.byte_range_hashes(data, begin, end), doc)
 
     return {
         "n_words": np.bincount(words.doc, minlength=n),
@@ -74,7 +74,7 @@ def document_statistics(texts: tx.Texts) -> dict[str, np.ndarray]:
         "n_repeat_words": np.bincount(words.doc[covered], minlength=n),
         "n_chars": _per_text(leads, offsets),
         "n_lines": np.bincount(doc, minlength=n),
-        "n_dup_words": _surplus(_group_sizes(words.hashes, words.doc),
+        "n_dup_words": _surplus(group_sizes(words.hashes, words.doc),
                                 words.doc, n),
         "n_upper": _per_text(_UPPER[data], offsets),
         "n_digits": _per_text(_DIGIT[data], offsets),

@@ -62,16 +62,17 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], text_col: str
+def text_chunks(batches: Iterable[pa.RecordBatch], text_col: str,
+                size: int = CHUNK_BYTES
                 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Split batches into row ranges of about ``CHUNK_BYTES`` of text."""
+    """Split batches into row ranges of about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         texts = texts_of(batch.column(text_col))
         first = 0
         while first < len(texts):
-            limit = texts.offsets[first] + CHUNK_BYTES
+            limit = texts.offsets[first] + size
             last = max(first + 1, int(np.searchsorted(
                 texts.offsets, limit, "right")) - 1)
             a, b = texts.offsets[first], texts.offsets[last]
