@@ -11,6 +11,8 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from waitline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Distinct words whose ids a task remembers before it starts afresh.
-_MEMORY_WORDS = 1_000_000
+# Distinct words whose ids a worker remembers before it starts afresh.
+_MEMORY_WORDS = 3_000_000
 
 
 class WordTokenizer:
@@ -44,9 +46,13 @@ class WordTokenizer:
         self.begin = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, texts: tx.Texts, words: tx.Words) -> None:
-        hashes, first = np.unique(words.hashes, return_index=True)
-        new = ~np.isin(hashes, self.known, assume_unique=True)
+    def _learn(self, texts: tx.Texts, words: tx.Words, hashes: np.ndarray,
+               first: np.ndarray) -> None:
+        """Encode those of the distinct words that are not known yet."""
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != hashes[inside]
         if len(self.known) + new.sum() > _MEMORY_WORDS:
             self.forget()
             new[:] = True
@@ -57,12 +63,12 @@ class WordTokenizer:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(
             spelled.cast(pa.string()).to_pylist(), add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32,
+        flat = np.fromiter(chain.from_iterable(found), np.uint32,
                            int(size.sum()))
         known = np.concatenate([self.known, hashes[new]])
         begin = np.concatenate([self.begin,
                                 len(self.ids) + np.cumsum(size) - size])
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")  # merges two sorted parts
         self.known, self.begin = known[order], begin[order]
         self.size = np.concatenate([self.size, size])[order]
         self.ids = np.concatenate([self.ids, flat])
@@ -70,13 +76,15 @@ class WordTokenizer:
     def encode(self, texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``END_ID`` after each, and their offsets."""
         words = tx.split_words(texts, tx.SPACED)
-        self._learn(texts, words)
-        at = np.searchsorted(self.known, words.hashes)
+        hashes, first, word = np.unique(words.hashes, return_index=True,
+                                        return_inverse=True)
+        self._learn(texts, words, hashes, first)
+        at = np.searchsorted(self.known, hashes)
         # Every text ends with one more word, whose only id is END_ID.
         ids = np.append(self.ids, np.uint32(END_ID))
         ends = np.searchsorted(words.doc, np.arange(len(texts)), "right")
-        begin = np.insert(self.begin[at], ends, len(self.ids))
-        size = np.insert(self.size[at], ends, 1)
+        begin = np.insert(self.begin[at][word], ends, len(self.ids))
+        size = np.insert(self.size[at][word], ends, 1)
         total = np.zeros(len(size) + 1, np.int64)
         np.cumsum(size, out=total[1:])
         index = np.arange(total[-1]) + np.repeat(begin - total[:-1], size)
@@ -85,6 +93,12 @@ class WordTokenizer:
         return ids[index], offsets
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One per Python worker, so that its tasks share the words they learn."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str,
                  id_col: str = "doc_id", text_col: str = "text",
                  max_tokens: int = SEQUENCE_TOKENS, with_ids: bool = False
@@ -99,7 +113,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str,
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         for batch, texts in tx.text_chunks(batches, "_text"):
             ids, offsets = tokenizer.encode(texts)
             count = -(-np.diff(offsets) // max_tokens)
