@@ -23,7 +23,7 @@ from waitline.session import cut_lineage
 from waitline.sources.tables import read_table
 
 BACKOFF = 0.4
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 # Text whose n-grams one partition of the count tables holds.
 _PARTITION_BYTES = 16 << 20
 
@@ -158,7 +158,6 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id",
         "chunk long, part long, steps binary, counts binary").repartition(
         partitions, "part").sortWithinPartitions("part").mapInArrow(
         _count_in_corpus, "chunk long, part long, totals binary")
-    answers = cut_lineage(answers, "totals")
     joined = chunks.join(answers.groupBy("chunk").agg(F.array_sort(
         F.collect_list(F.struct("part", "totals"))).alias("answers")),
         "chunk", "left")
