@@ -75,7 +75,7 @@ def test_components_match_brute_force(spark, monkeypatch, all_frequent):
 
 def _raised(counts):
     """A table in which every shingle that occurs is frequent."""
-    return np.where(counts > 0, counts + 10**6, -10**7)
+    return np.where(counts > 0, counts + 10**6, 0)
 
 
 def test_keeps_one_row_per_component(spark):

@@ -26,9 +26,11 @@ from waitline.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Counters of the frequency table; its size does not depend on the corpus.
-_CELL_BITS = 20
+_CELL_BITS = 22
 _BAND = 1.25
 _SALT_ROWS = 500
+# Each set's parity sketch: 64 bits a column, one flipped by every shingle.
+_SKETCH = [f"s{i}" for i in range(8)]
 
 
 def shingles(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -63,16 +65,28 @@ def _nodes(doc: np.ndarray, hashes: np.ndarray, n: int
                                   + size.astype(np.uint64)))
 
 
+def _sketches(doc: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """Parity sketch of each set; two differ in at most as many bits as the
+    sets differ in shingles."""
+    bits = 64 * len(_SKETCH)
+    place = doc * bits + (hashes % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=n * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(n, bits), axis=1).view(np.int64)
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in tx.text_chunks(batches, "_text"):
-        size, node = _nodes(*shingles(texts), len(texts))
+        doc, hashes = shingles(texts)
+        size, node = _nodes(doc, hashes, len(texts))
+        sketch = _sketches(doc, hashes, len(texts))
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("id"), "n": pa.array(size, pa.int64()),
-            "node": node})
+            "node": node} | {c: np.ascontiguousarray(x)
+                             for c, x in zip(_SKETCH, sketch.T)})
 
 
 def _count_cells(batches: Iterable[pa.RecordBatch]
@@ -100,13 +114,13 @@ def _add_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequency_table(texts: DataFrame) -> np.ndarray:
-    """How many shingles of the corpus fall into each of 2 ** 20 cells."""
+    """How many shingles of the corpus fall into each of 2 ** 22 cells."""
     rows = texts.select("_text").mapInArrow(
         _count_cells, "part long, counts binary").repartition(
         64, "part").mapInArrow(_add_cells, "part long, counts binary")
-    counts = np.zeros((64, (1 << _CELL_BITS) // 64), np.int64)
+    counts = np.zeros((64, (1 << _CELL_BITS) // 64), np.int32)
     for part, raw in rows.collect():
-        counts[part] = np.frombuffer(raw, np.int64)
+        counts[part] = np.minimum(np.frombuffer(raw, np.int64), 2**31 - 1)
     return counts.ravel()
 
 
@@ -126,7 +140,8 @@ def signatures(doc: np.ndarray, hashes: np.ndarray, size: np.ndarray,
     size level in common, which fixes ``c``.
     """
     often = counts[_cells(hashes)]
-    frequent = often > 2 * counts.mean() + 64
+    usual = counts.mean()
+    frequent = often > usual + 6 * math.sqrt(usual) + 8
     order = np.lexsort((hashes, often, doc))
     doc, hashes, frequent = doc[order], hashes[order], frequent[order]
     begin = np.cumsum(size) - size
@@ -265,7 +280,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.col(text_col).alias("_text"))
     facts = cut_lineage(rows.mapInArrow(
-        _describe, "id long, n long, node long"), "nodes")
+        _describe, "id long, n long, node long, " + ", ".join(
+            f"{c} long" for c in _SKETCH)), "nodes")
     counts = docs.sparkSession.sparkContext.broadcast(frequency_table(rows))
     shared = cut_lineage(rows.select("_text").mapInArrow(
         _index(counts), "token long, node long, n long").repartition("token")
@@ -292,13 +308,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     apart = placed.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low != high").select("token")
-    left = cut_lineage(placed.join(apart, "token"), "apart")
+    # Sketches rule out most of these pairs before they become rows.
+    left = cut_lineage(placed.join(apart, "token").join(
+        facts.select("node", *_SKETCH).dropDuplicates(["node"]), "node"),
+        "apart")
     right = left.select("token", F.col("node").alias("b"),
                         F.col("n").alias("m"),
-                        F.col("component").alias("other"))
+                        F.col("component").alias("other"),
+                        *(F.col(c).alias(f"{c}b") for c in _SKETCH))
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}b")))
+                  for c in _SKETCH), F.lit(0))
     rest = left.join(right, "token").where(
         (F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
-        & close("n", "m")).select(F.col("node").alias("a"), "b").distinct(
+        & close("n", "m")
+        & ((100 + SIMILAR_PERCENT) * differ
+           <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("m")))
+    ).select(F.col("node").alias("a"), "b").distinct(
     ).join(stars, ["a", "b"], "left_anti")
     labels = components(links.union(_similar(rest, texts)))
 
