@@ -17,11 +17,9 @@ def spark():
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
     session.sparkContext.setCheckpointDir(
-        session.conf.get("spark.checkpoint.dir"))
+        session.conf.get("spark.checkpoint.dir", None)
+        or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

@@ -18,6 +18,6 @@ def clock_minutes(time: Column | str) -> Column:
     # A text that does not match gives empty groups, which cast to NULL.
     hours = F.regexp_extract(col, _CLOCK, 1)
     minutes = F.regexp_extract(col, _CLOCK, 2)
-    value = (hours.try_cast("bigint") * F.lit(60)
-             + minutes.try_cast("bigint"))
+    value = F.try_add(F.try_multiply(hours.try_cast("bigint"), F.lit(60)),
+                      minutes.try_cast("bigint"))
     return F.coalesce(value.try_cast("int"), F.lit(-1)).cast("int")

@@ -7,13 +7,18 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOCAL_OFFSET = "+08:00"
+LOCAL_OFFSET_HOURS = 8
 
 
-def local_date(instant: Column | str, offset: str = LOCAL_OFFSET) -> Column:
-    """Calendar date of a UTC instant at a fixed offset such as ``+08:00``."""
+def local_date(instant: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS
+               ) -> Column:
+    """Calendar date of an instant at a fixed offset from UTC.
+
+    Counted from the epoch, so the session's time zone does not matter.
+    """
     col = F.col(instant) if isinstance(instant, str) else instant
-    return F.to_date(F.from_utc_timestamp(col, offset))
+    days = F.floor((F.unix_seconds(col) + offset_hours * 3600) / 86400)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def yesterday_at(offset_hours: int = 8,

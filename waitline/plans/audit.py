@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from waitline.operators import audit as ops
 from waitline.session import cut_lineage
+from waitline.sources.observations import read_observations
 from waitline.sources.tables import Tables
 
 DEFAULT_SEED = "42"
 
 
+def _stored(t: Tables) -> DataFrame:
+    """The store without its unreadable files: an audit goes on past them."""
+    return read_observations(t.spark, t.path("observations"),
+                             skip_corrupt=True)
+
+
 @dataclasses.dataclass
 class AuditResult:
     seed: str
@@ -34,7 +41,7 @@ def run_sampled_audit(spark: SparkSession, root: str, seed: str | None = None,
     """
     seed = seed if seed is not None else secrets.token_hex(8)
     t = Tables(spark, root)
-    obs = observations if observations is not None else t.observations
+    obs = observations if observations is not None else _stored(t)
     # At most n_days dates: collected, they prune every later scan.
     days = [r[0] for r in ops.sample_days(obs, seed, n_days).collect()]
     on_days = obs.filter(F.col("obs_date").isin(days))
@@ -53,13 +60,13 @@ def run_sampled_audit(spark: SparkSession, root: str, seed: str | None = None,
 def sample_store_days(spark: SparkSession, root: str,
                       seed: str = DEFAULT_SEED, n_days: int = 5,
                       n_stores: int = 10) -> DataFrame:
-    return ops.sample_store_days(Tables(spark, root).observations, seed,
+    return ops.sample_store_days(_stored(Tables(spark, root)), seed,
                                  n_days, n_stores)
 
 
 def check_blocks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return ops.check_blocks(t.observations, ops.one_day_sources(t.responses))
+    return ops.check_blocks(_stored(t), ops.one_day_sources(t.responses))
 
 
 def _sources(t: Tables) -> DataFrame:
@@ -71,8 +78,8 @@ def _sources(t: Tables) -> DataFrame:
 def compare_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sources = _sources(t)
-    blocks = ops.check_blocks(t.observations, sources)
-    return ops.compare_rows(t.observations, sources, blocks).drop("col_idx")
+    blocks = ops.check_blocks(_stored(t), sources)
+    return ops.compare_rows(_stored(t), sources, blocks).drop("col_idx")
 
 
 def sampled_audit(spark: SparkSession, root: str, seed: str = DEFAULT_SEED,
@@ -89,7 +96,7 @@ def full_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every stored store-day that has a landed one-day response."""
     t = Tables(spark, root)
     sources = _sources(t)
-    obs = t.observations.join(sources.select("obs_date", "store_id"),
+    obs = _stored(t).join(sources.select("obs_date", "store_id"),
                               ["obs_date", "store_id"], "left_semi")
     blocks = ops.check_blocks(obs, sources)
     return ops.audit_verdicts(blocks, ops.compare_rows(obs, sources, blocks))

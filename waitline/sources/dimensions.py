@@ -44,10 +44,12 @@ def open_dates(raw: DataFrame) -> DataFrame:
             .agg(F.min("earliest_date").alias("earliest_date")))
 
 
-def load_stores(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the store dimension (Parquet, or CSV with a header).  A missing
-    dimension is an error: nothing can be identified without it."""
-    if path.endswith(".csv"):
+def load_stores(spark: SparkSession, path: str, csv: bool | None = None
+                ) -> DataFrame:
+    """Scan the store dimension (Parquet, or CSV with a header, told by the
+    path's ending unless ``csv`` says it).  A missing dimension is an error:
+    nothing can be identified without it."""
+    if path.endswith(".csv") if csv is None else csv:
         return (spark.read.option("header", "true")
                 .option("ignoreLeadingWhiteSpace", "false")
                 .option("ignoreTrailingWhiteSpace", "false")

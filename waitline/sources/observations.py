@@ -9,6 +9,12 @@ from waitline import schemas
 from waitline.functions.dates import as_date
 
 
+def _reader(spark: SparkSession, skip_corrupt: bool):
+    """A reader whose treatment of unreadable files is set either way, so
+    that the session's own setting cannot make a rewrite lose rows."""
+    return spark.read.option("ignoreCorruptFiles", str(skip_corrupt).lower())
+
+
 def read_observations(spark: SparkSession, path: str, start=None, end=None,
                       skip_corrupt: bool = False) -> DataFrame:
     """Stored observations, optionally restricted to ``start <= obs_date <= end``.
@@ -19,9 +25,7 @@ def read_observations(spark: SparkSession, path: str, start=None, end=None,
     Parquet scan.  ``skip_corrupt`` skips unreadable files; it is for audits
     and reports, never for data about to be rewritten.
     """
-    reader = spark.read
-    if skip_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
+    reader = _reader(spark, skip_corrupt)
     df = reader.schema(schemas.OBSERVATIONS).parquet(path)
     return filter_date_range(df.select(*schemas.OBSERVATION_COLUMNS),
                              "obs_date", start, end)
@@ -40,9 +44,7 @@ def read_daily_files(spark: SparkSession, path: str, start=None, end=None,
     date filter applies to the file-name date, so unneeded days are read
     only for their names.
     """
-    reader = spark.read
-    if skip_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
+    reader = _reader(spark, skip_corrupt)
     raw = reader.parquet(path)
     # File names are percent-encoded except for '+'.
     name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
