@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.llm import text as tx
@@ -222,7 +222,7 @@ def _shared_batch(rows: np.ndarray) -> pa.RecordBatch:
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with its group's first, which comes before it."""
     center, known = None, None
-    for batch, texts in tx.text_chunks(batches, "_text"):
+    for batch, texts in tx.zipped_chunks(batches, "_text"):
         doc, hashes = shingles(texts)
         bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
         a, b = (batch.column(c).to_pylist() for c in ("a", "b"))
@@ -244,28 +244,45 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "b": pa.array([x for _, x in links], pa.int64())})
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the node pairs ``a, b`` whose sets are similar enough.
 
-    ``texts`` has one text per node.  A node with many partners is compared
-    with them in several groups.
+    ``rows`` holds all texts; only those of the pairs' nodes are shuffled.  A
+    node with many partners is compared with them in several groups.
     """
-    pairs = cut_lineage(pairs, "pairs").withColumn("salt", F.lit(0))
+    pairs = cut_lineage(pairs, "pairs")
     sizes = pairs.groupBy("a").agg(F.count("*").alias("partners"))
     salts = F.floor(F.col("partners") / _SALT_ROWS)
-    heads = sizes.withColumn("salt", F.explode(F.sequence(
-        F.lit(0).cast("long"), salts))).join(
-        texts, F.col("a") == F.col("node")).select(
-        "a", "salt", F.lit(None).cast("long").alias("b"), "_text")
-    others = pairs.drop("salt").join(sizes, "a").join(
-        texts, F.col("b") == F.col("node")).select(
-        "a", F.pmod(F.xxhash64("b"), salts + 1).alias("salt"), "b", "_text")
-    return cut_lineage(heads.union(others).repartition("a", "salt")
+    heads = sizes.select(
+        F.col("a").alias("node"), "a", F.lit(None).cast("long").alias("b"),
+        F.explode(F.sequence(F.lit(0).cast("long"), salts)).alias("salt"))
+    others = pairs.join(sizes, "a").select(
+        F.col("b").alias("node"), "a", "b",
+        F.pmod(F.xxhash64("b"), salts + 1).alias("salt"))
+    # Written first, so that Spark knows its size when it joins the texts.
+    places = cut_lineage(heads.union(others), "places")
+    texts = _node_texts(rows, cut_lineage(places.select("node").distinct(),
+                                          "needed"))
+    return cut_lineage(places.join(texts, "node").repartition("a", "salt")
                        .sortWithinPartitions("a", "salt", "b")
                        .select("a", "b", "_text")
                        .mapInArrow(_verify, "a long, b long"), "similar")
 
 
+def _close(n: str, m: str) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return 100 * F.least(n, m) >= SIMILAR_PERCENT * F.greatest(n, m)
+
+
+def _may_link(n: str, m: str) -> Column:
+    """Whether sizes and sketches (``s0..`` and ``s0b..``) allow a link."""
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}b")))
+                  for c in _SKETCH), F.lit(0))
+    return _close(n, m) & (
+        (100 + SIMILAR_PERCENT) * differ
+        <= (100 - SIMILAR_PERCENT) * (F.col(n) + F.col(m)))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id``.
@@ -289,16 +306,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
         _shared, "token long, node long, n long, center long, "
         "center_n long"), "shared")
 
-    def close(n: str, m: str):
-        return (100 * F.least(n, m)
-                >= SIMILAR_PERCENT * F.greatest(n, m))
-
-    texts = cut_lineage(_node_texts(rows, shared.select("node").distinct()),
-                        "texts")
-    stars = shared.where(F.col("node") != F.col("center")).where(
-        close("n", "center_n")).select(
-        F.col("center").alias("a"), F.col("node").alias("b")).distinct()
-    links = _similar(stars, texts)
+    sketches = cut_lineage(facts.select("node", *_SKETCH).dropDuplicates(
+        ["node"]), "sketches")
+    others = sketches.select(F.col("node").alias("b"),
+                             *(F.col(c).alias(f"{c}b") for c in _SKETCH))
+    stars = cut_lineage(shared.where(F.col("node") != F.col("center")).where(
+        _close("n", "center_n")).select(
+        F.col("center").alias("node"), F.col("node").alias("b"),
+        F.col("center_n").alias("n"), F.col("n").alias("m")).distinct().join(
+        sketches, "node").join(others, "b").where(_may_link("n", "m")).select(
+        F.col("node").alias("a"), "b"), "stars")
+    links = _similar(stars, rows)
     labels = components(links)
 
     # What one token still leaves in different components is compared too.
@@ -309,23 +327,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
         F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low != high").select("token")
     # Sketches rule out most of these pairs before they become rows.
-    left = cut_lineage(placed.join(apart, "token").join(
-        facts.select("node", *_SKETCH).dropDuplicates(["node"]), "node"),
-        "apart")
+    left = cut_lineage(placed.join(apart, "token").join(sketches, "node"),
+                       "apart")
     right = left.select("token", F.col("node").alias("b"),
                         F.col("n").alias("m"),
                         F.col("component").alias("other"),
                         *(F.col(c).alias(f"{c}b") for c in _SKETCH))
-    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}b")))
-                  for c in _SKETCH), F.lit(0))
     rest = left.join(right, "token").where(
         (F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
-        & close("n", "m")
-        & ((100 + SIMILAR_PERCENT) * differ
-           <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("m")))
+        & _may_link("n", "m")
     ).select(F.col("node").alias("a"), "b").distinct(
     ).join(stars, ["a", "b"], "left_anti")
-    labels = components(links.union(_similar(rest, texts)))
+    labels = components(links.union(_similar(rest, rows)))
 
     joined = cut_lineage(facts.join(labels, "node", "left").select(
         "id", "n", F.coalesce("component", "node").alias("component")),
@@ -339,16 +352,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
 
 
 def _node_texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One text for each of ``nodes``."""
+    """One compressed text for each of ``nodes``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in tx.text_chunks(batches, "_text"):
+        for _, texts in tx.text_chunks(batches, "_text"):
             node = _nodes(*shingles(texts), len(texts))[1]
             _, first = np.unique(node, return_index=True)
             yield pa.RecordBatch.from_pydict({
-                "node": node[first],
-                "_text": batch.column("_text").take(pa.array(first))})
+                "node": node[first], "_text": tx.zipped(texts, first)})
 
-    found = rows.select("_text").mapInArrow(run, "node long, _text string")
+    found = rows.select("_text").mapInArrow(run, "node long, _text binary")
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 

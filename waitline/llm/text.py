@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 CHUNK_BYTES = 2 << 20
 
@@ -81,6 +82,28 @@ def text_chunks(batches: Iterable[pa.RecordBatch], text_col: str,
             first = last
 
 
+def zipped(texts: Texts, chosen: Iterable[int]) -> pa.Array:
+    """Chosen texts, each compressed, for rows that are shuffled."""
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array([pack(texts.piece(i)) for i in chosen], pa.binary())
+
+
+def zipped_chunks(batches: Iterable[pa.RecordBatch], text_col: str,
+                  size: int = CHUNK_BYTES
+                  ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """As ``text_chunks``, for a column of compressed texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        first, held, found = 0, 0, []
+        for i, raw in enumerate(batch.column(text_col), 1):
+            found.append(unpack(raw.as_buffer()))
+            held += len(found[-1])
+            if held >= size or i == batch.num_rows:
+                yield (batch.slice(first, i - first),
+                       texts_of(pa.array(found, pa.binary())))
+                first, held, found = i, 0, []
+
+
 def byte_class(separators: Iterable[int]) -> np.ndarray:
     """Lookup table that is true for bytes inside words."""
     table = np.ones(256, bool)
