@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,12 @@ _PARTITION_BYTES = 16 << 20
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values byte plane by byte plane, which compresses well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values compressed byte plane by byte plane."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _unpacked(raw: bytes) -> np.ndarray:
-    planes = np.frombuffer(raw, np.uint8).reshape(8, -1)
+    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
@@ -48,11 +49,13 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                     pa.array(np.diff(texts.offsets))),
             "words": pa.array([len(tx.split_words(texts, tx.SPACED).doc)],
                               pa.int64()),
-            "texts": pa.array([texts.data.tobytes()], pa.binary())})
+            "texts": pa.array([zstandard.compress(texts.data.tobytes())],
+                              pa.binary())})
 
 
 def _texts(sizes: pa.Scalar, raw: pa.Scalar) -> tx.Texts:
-    return tx.Texts(np.frombuffer(raw.as_buffer(), np.uint8),
+    return tx.Texts(np.frombuffer(zstandard.decompress(raw.as_buffer()),
+                                  np.uint8),
                     np.append(0, np.cumsum(sizes.values.to_numpy())))
 
 
