@@ -95,15 +95,9 @@ def assign_dates(samples: DataFrame, key: list[str] | None = None
             .drop("_m", "_next", "_ends"))
 
 
-def dated_samples(labelled_responses: DataFrame) -> DataFrame:
-    """``explode_samples`` followed by ``assign_dates``, computed in-row.
-
-    A body's samples all live in one row, so the rollover rule needs no
-    shuffle: the positions of day-ending rows are found once per body (one
-    pass over its clocks), and each exploded sample takes its date and
-    ``seq`` from that list, whose length is the number of day boundaries
-    the body reveals.  Gives the same rows as the window formulation.
-    """
+def _with_day_ends(labelled_responses: DataFrame) -> DataFrame:
+    """``data`` responses with ``_ends``, the positions of the samples that
+    end a day (see ``assign_dates``)."""
     data = labelled_responses.filter(F.col("label") == F.lit(DATA))
     n = F.size("times")
     minutes = F.transform("times", lambda t: clock_minutes(t))
@@ -115,9 +109,28 @@ def dated_samples(labelled_responses: DataFrame) -> DataFrame:
         return (nxt != -1) & (F.get(F.col("_m"), i) > nxt)
     ends = F.when(n >= 2, F.filter(F.sequence(F.lit(0), n - 2), ends_day)) \
         .otherwise(F.array().cast("array<int>"))
-    step = step.select(*RESPONSE_KEY, "fetched_at", "times", *METRICS,
+    return step.select(*RESPONSE_KEY, "fetched_at", "times", *METRICS,
                        once(ends.alias("_ends")))
-    exploded = step.select(*RESPONSE_KEY, "fetched_at", *METRICS, "_ends",
+
+
+def oldest_dates(labelled_responses: DataFrame) -> DataFrame:
+    """Per ``data`` response, the date of its first sample, which is its
+    ``oldest``; found within the row, without its samples."""
+    return _with_day_ends(labelled_responses).select(
+        *RESPONSE_KEY, F.date_sub("chunk_end", F.size("_ends"))
+        .alias("oldest"))
+
+
+def dated_samples(labelled_responses: DataFrame) -> DataFrame:
+    """``explode_samples`` followed by ``assign_dates``, computed in-row.
+
+    A body's samples all live in one row, so the rollover rule needs no
+    shuffle: the positions of day-ending rows are found once per body (one
+    pass over its clocks), and each exploded sample takes its date and
+    ``seq`` from that list, whose length is the number of day boundaries
+    the body reveals.  Gives the same rows as the window formulation.
+    """
+    exploded = _with_day_ends(labelled_responses).select(*RESPONSE_KEY, "fetched_at", *METRICS, "_ends",
                            F.posexplode("times").alias("pos", "time"))
     pos = F.col("pos")
     before = F.size(F.filter("_ends", lambda p: p < pos))

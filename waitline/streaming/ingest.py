@@ -85,9 +85,9 @@ def start_ingest(spark: SparkSession, responses_path: str, stores: DataFrame,
                     .collect()]
             if not days:
                 return
-            # One task per day writes that day's file, so the log does not
-            # fill with one small file per task and day.
-            (good.repartition("obs_date").write.mode("append")
+            # Small days get one file each, so the log does not fill with one
+            # per task and day; a large day is split over several tasks.
+            (good.hint("rebalance", "obs_date").write.mode("append")
              .partitionBy("obs_date").parquet(landed))
         finally:
             typed.unpersist()
@@ -146,7 +146,7 @@ def start_daily_summary(spark: SparkSession, responses_path: str,
         latest = (latest.filter(F.col("fetched_at") == F.col("_top"))
                   .drop("_top").dropDuplicates([*key, "obs_date"]))
         staged = cut_lineage(latest)
-        (staged.write.mode("overwrite")
+        (staged.hint("rebalance", "chunk_start").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("chunk_start").parquet(current))
 
@@ -197,7 +197,7 @@ def start_status_monitor(spark: SparkSession, responses_path: str,
             merged = old.join(upd.select(*key), key, "left_anti") \
                 .unionByName(upd)
         staged = cut_lineage(merged)
-        (staged.write.mode("overwrite")
+        (staged.hint("rebalance", "day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(table))
 
