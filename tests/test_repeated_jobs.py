@@ -52,7 +52,18 @@ def test_rounds_go_on_until_the_wall(spark, scratch):
         spark, root, f"{root}/observations.parquet", "2025-12-01",
         "2026-03-29", 7, fetch=fetch)
     assert len(fetched) > 11 and result.to_fetch.isEmpty()
-    assert [r.complete for r in result.status.collect()] == [True]
+    last = result.trace.orderBy("chunk_start").first()
+    assert last.action == "wall" and last.chunk_start < wall
+    assert result.rounds <= 3
+    stored = result.load.observations
+    assert stored.agg(F.min("obs_date")).first()[0] == dt.date(2026, 1, 5)
+
+
+def test_rounds_do_not_depend_on_what_had_landed(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    got = ingest.backfill_rounds(spark, root)
+    want = ingest.trace_history(spark, root)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_later_loads_keep_earlier_opening_dates(spark, scratch):

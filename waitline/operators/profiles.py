@@ -166,3 +166,29 @@ def region_store_counts(stores: DataFrame) -> DataFrame:
     """Distinct stores per region of the dimension (NULL is a group)."""
     return (stores.groupBy("region")
             .agg(F.countDistinct("store_id").alias("stores")))
+
+
+def opening_ramp(observations: DataFrame, open_dates: DataFrame
+                 ) -> DataFrame:
+    """Mean wait per whole week since opening, over all stores with a known
+    opening date.
+
+    A store opened on its known date, or on its first stored day if that is
+    earlier.  Each store's mean of a week weighs the same, however often it
+    was sampled.  Rows collapse to store-days before anything is joined.
+    """
+    wait = F.col("wait_data").cast("double")
+    days = (observations.groupBy("store_id", "obs_date")
+            .agg(F.sum(wait).alias("_sum"),
+                 F.count("wait_data").alias("_count")))
+    first = Window.partitionBy("store_id")
+    opened = F.least("earliest_date", F.min("obs_date").over(first))
+    week = F.floor(F.datediff("obs_date", opened) / 7).cast("int")
+    per_store = (days.join(open_dates, "store_id")
+                 .withColumn("week", week)
+                 .groupBy("store_id", "week")
+                 .agg((F.sum("_sum") / F.nullif(F.sum("_count"), F.lit(0)))
+                      .alias("_mean"))
+                 .filter(F.col("_mean").isNotNull()))
+    return per_store.groupBy("week").agg(
+        F.count(F.lit(1)).alias("stores"), F.avg("_mean").alias("mean_wait"))

@@ -92,11 +92,17 @@ def audit_report(spark: SparkSession, root: str, seed: str = DEFAULT_SEED,
     return run_sampled_audit(spark, root, seed, n_days, n_stores).report
 
 
+def audit_all(observations: DataFrame, responses: DataFrame) -> DataFrame:
+    """One verdict per store-day that has a landed one-day response.  The
+    decoded sources are written once, as every branch reads them."""
+    sources = cut_lineage(ops.one_day_sources(responses))
+    obs = observations.join(sources.select("obs_date", "store_id"),
+                            ["obs_date", "store_id"], "left_semi")
+    blocks = ops.check_blocks(obs, sources)
+    return ops.audit_verdicts(blocks, ops.compare_rows(obs, sources, blocks))
+
+
 def full_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every stored store-day that has a landed one-day response."""
     t = Tables(spark, root)
-    sources = _sources(t)
-    obs = _stored(t).join(sources.select("obs_date", "store_id"),
-                              ["obs_date", "store_id"], "left_semi")
-    blocks = ops.check_blocks(obs, sources)
-    return ops.audit_verdicts(blocks, ops.compare_rows(obs, sources, blocks))
+    return audit_all(_stored(t), t.responses)

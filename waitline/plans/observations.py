@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.functions.dates import as_date, yesterday_at
-from waitline.operators import profiles, quality
+from waitline.operators import alerts, groups, profiles, quality
 from waitline.sources import dimensions
 from waitline.sources import responses as rsp
 from waitline.sources.observations import read_observations
@@ -205,3 +205,19 @@ def forecast_accuracy(spark: SparkSession, root: str, holdout_days: int = 7
     from waitline.operators import forecast
     return forecast.held_out_accuracy(Tables(spark, root).observations,
                                       holdout_days)
+
+
+def wait_alerts(spark: SparkSession, root: str,
+                threshold: int = alerts.WAIT_LIMIT) -> DataFrame:
+    return alerts.wait_alerts(Tables(spark, root).observations, threshold)
+
+
+def opening_ramp(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return profiles.opening_ramp(t.observations,
+                                 dimensions.open_dates(t.open_dates_raw))
+
+
+def store_queue_groups(spark: SparkSession, root: str, k: int = 4
+                       ) -> DataFrame:
+    return groups.queue_groups(Tables(spark, root).observations, k)

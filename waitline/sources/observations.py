@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waitline import schemas
 from waitline.functions.dates import as_date
@@ -44,24 +45,42 @@ def read_daily_files(spark: SparkSession, path: str, start=None, end=None,
     date filter applies to the file-name date, so unneeded days are read
     only for their names.
     """
-    reader = _reader(spark, skip_corrupt)
-    raw = reader.parquet(path)
+    return number_in_files(filter_date_range(
+        daily_file_rows(spark, path, skip_corrupt), "obs_date", start, end))
+
+
+def _day_of_file(name: F.Column) -> F.Column:
+    return F.to_date(F.regexp_extract(name, _DAY_IN_NAME, 1), "yyyy-MM-dd")
+
+
+def daily_file_rows(spark: SparkSession, path: str, skip_corrupt: bool
+                    ) -> DataFrame:
+    """Rows of flat daily files with their day, file and place in it."""
+    columns = [f for f in schemas.OBSERVATIONS.fields
+               if f.name not in ("seq", "obs_date")]
+    # Declared, so that no file has to be readable to learn the columns.
+    raw = _reader(spark, skip_corrupt).schema(StructType(columns)).parquet(
+        path)
     # File names are percent-encoded except for '+'.
     name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    day = F.to_date(F.regexp_extract(name, _DAY_IN_NAME, 1), "yyyy-MM-dd")
-    df = raw.select("*", day.alias("obs_date"),
-                    F.col("_metadata.file_path").alias("_file"),
-                    F.col("_metadata.row_index").alias("_row"))
-    df = filter_date_range(df, "obs_date", start, end)
+    return raw.select("*", _day_of_file(name).alias("obs_date"),
+                      F.col("_metadata.file_path").alias("_file"),
+                      F.col("_metadata.row_index").alias("_row"))
+
+
+def number_in_files(rows: DataFrame) -> DataFrame:
+    """Observation rows with ``seq`` counted per file and store."""
     w = Window.partitionBy("_file", "store_id").orderBy("_row")
-    present = set(raw.columns)
-    cols = [F.col(c) if c in present else F.lit(None).cast(t).alias(c)
-            for c, t in [(f.name, f.dataType.simpleString())
-                         for f in schemas.OBSERVATIONS.fields
-                         if f.name not in ("seq", "obs_date")]]
-    return df.select(*cols, (F.row_number().over(w) - 1).cast("int")
-                     .alias("seq"), "obs_date") \
-        .select(*schemas.OBSERVATION_COLUMNS)
+    return rows.withColumn("seq", (F.row_number().over(w) - 1).cast("int")
+                           ).select(*schemas.OBSERVATION_COLUMNS)
+
+
+def daily_file_days(spark: SparkSession, path: str) -> DataFrame:
+    """The day of every daily file of a folder, from its name alone."""
+    files = (spark.read.format("binaryFile")
+             .option("pathGlobFilter", "*.parquet").load(path))
+    return (files.select(_day_of_file(F.col("path")).alias("obs_date"))
+            .filter(F.col("obs_date").isNotNull()).distinct())
 
 
 def filter_date_range(df: DataFrame, column: str, start=None,

@@ -8,18 +8,21 @@ from waitline.schemas import OBSERVATION_COLUMNS
 BOM = "\ufeff"  # UTF-8 byte-order mark written before the header
 
 
-def write_observations(df: DataFrame, path: str) -> None:
+def write_observations(df: DataFrame, path: str, arranged: bool = False
+                       ) -> None:
     """Write observations partitioned by ``obs_date``, replacing only the
     days present in ``df`` (dynamic partition overwrite).
 
     Rows are range-partitioned on ``(obs_date, store_id)`` and sorted, so a
     large day is spread over many tasks (never one task per day), each task
     writes files for only one or two days, and every file holds whole
-    store-days in ``seq`` order.
+    store-days in ``seq`` order.  ``arranged`` rows are in such ranges
+    already and are not shuffled again.
     """
-    (df.select(*OBSERVATION_COLUMNS)
-     .repartitionByRange("obs_date", "store_id")
-     .sortWithinPartitions("obs_date", "store_id", "seq")
+    rows = df.select(*OBSERVATION_COLUMNS)
+    if not arranged:
+        rows = rows.repartitionByRange("obs_date", "store_id")
+    (rows.sortWithinPartitions("obs_date", "store_id", "seq")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("obs_date")
