@@ -140,7 +140,7 @@ def test_legacy_folder_with_quoted_cells(spark, data_dir, scratch):
     os.makedirs(folder)
     # A made-up file: quoted commas, quotes and line breaks, a stray quote.
     with open(f"{folder}/R_7_a b%20.csv", "w", newline="") as file:
-        file.write('﻿"note, ""x""",time,"wait_data"\r\n'
+        file.write('\ufeff"note, ""x""",time,"wait_data"\r\n'
                    '"a,\nb","10:00","5"\r\n\r\n,"1""0",""\nc",9:00,7')
     result = legacy.compact(spark, f"{data_dir}/sf0.001", None,
                             folder=f"{scratch}/tree")
