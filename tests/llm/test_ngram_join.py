@@ -88,6 +88,15 @@ def test_keeps_one_row_per_component(spark):
         i for i, _, c in brute_force(rows) if i == c)
 
 
+def test_keeps_repeated_rows_once(spark):
+    rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", "x"), (3, "", "x"),
+            (4, "g h", "x"), (4, "g h", "y"), (5, None, "x")]
+    docs = spark.createDataFrame(rows * 3,
+                                 "doc_id long, text string, source string")
+    kept = ngram_join.keep_one_of_each(docs).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 4, 5]
+
+
 def test_nulls_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "A b")],
                                  "doc_id long, text string")

@@ -20,3 +20,15 @@ def test_stages_keep_the_documents_they_should(spark, data_dir):
 
 def test_odd_rows_pass_through_every_stage(spark, data_dir):
     assert cp.run(spark, f"{data_dir}/odd").count() > 0
+
+
+def test_documents_delivered_twice_stay_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        if name == "documents":
+            table = table.union(table)
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    once, twice = (sorted(map(tuple, cp.run(spark, path).groupBy(
+        "doc_id").count().collect())) for path in (root, scratch))
+    assert once == twice

@@ -84,8 +84,8 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, node = _nodes(doc, hashes, len(texts))
         sketch = _sketches(doc, hashes, len(texts))
         yield pa.RecordBatch.from_pydict({
-            "id": batch.column("id"), "n": pa.array(size, pa.int64()),
-            "node": node} | {c: np.ascontiguousarray(x)
+            "id": batch.column("id"), "key": batch.column("key"),
+            "n": pa.array(size, pa.int64()), "node": node} | {c: np.ascontiguousarray(x)
                              for c, x in zip(_SKETCH, sketch.T)})
 
 
@@ -294,12 +294,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     nothing.  Rows without an id take part but name no component unless it
     has no other id; repeated rows get a row each.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"),
-                       F.col(text_col).alias("_text"))
+    joined = _grouped(docs.select(F.col(id_col).cast("long").alias("id"),
+                                  F.lit(0).cast("long").alias("key"),
+                                  F.col(text_col).alias("_text")))
+    smallest = joined.where("n > 0").groupBy("component").agg(
+        F.min("id").alias("component_id"))
+    return joined.join(smallest, "component", "left").select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
+        .alias("component_id"))
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    """``id, key, n, component`` for each of ``rows`` (``id, key, _text``).
+
+    ``n`` counts the text's shingles.  Linked texts have the same component;
+    that of texts without shingles means nothing.
+    """
     facts = cut_lineage(rows.mapInArrow(
-        _describe, "id long, n long, node long, " + ", ".join(
+        _describe, "id long, key long, n long, node long, " + ", ".join(
             f"{c} long" for c in _SKETCH)), "nodes")
-    counts = docs.sparkSession.sparkContext.broadcast(frequency_table(rows))
+    counts = rows.sparkSession.sparkContext.broadcast(frequency_table(rows))
     shared = cut_lineage(rows.select("_text").mapInArrow(
         _index(counts), "token long, node long, n long").repartition("token")
         .sortWithinPartitions("token", "node").mapInArrow(
@@ -340,15 +355,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     ).join(stars, ["a", "b"], "left_anti")
     labels = components(links.union(_similar(rest, rows)))
 
-    joined = cut_lineage(facts.join(labels, "node", "left").select(
-        "id", "n", F.coalesce("component", "node").alias("component")),
+    return cut_lineage(facts.join(labels, "node", "left").select(
+        "id", "key", "n", F.coalesce("component", "node").alias("component")),
         "classes")
-    smallest = joined.where("n > 0").groupBy("component").agg(
-        F.min("id").alias("component_id"))
-    return joined.join(smallest, "component", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
-        .alias("component_id"))
 
 
 def _node_texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -365,10 +374,22 @@ def _node_texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is their component's smallest."""
-    first = near_duplicates(docs).where("doc_id = component_id").select(
-        "doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of ``docs`` for each component, that with the smallest id.
+
+    A row that occurs several times stays once.  Rows without words are in no
+    component and all stay, apart from such repeats.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    rows = _grouped(keyed.select(F.col("doc_id").cast("long").alias("id"),
+                                 F.col("_key").alias("key"),
+                                 F.col("text").alias("_text")))
+    alone = F.col("n") == 0
+    first = rows.groupBy(alone, F.when(alone, F.col("key")).otherwise(
+        F.col("component"))).agg(F.min(F.struct("id", "key")).alias("first"))
+    # Repeats collapse before the shuffle, so that many of one row are no load.
+    return keyed.dropDuplicates(["_key"]).join(
+        first.select(F.col("first.key").alias("_key")), "_key", "left_semi"
+    ).select(docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
