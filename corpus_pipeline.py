@@ -24,7 +24,10 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str
                          ) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A group without any id keeps one document too.
+    """
     return ngram_join.keep_one_of_each(docs)
 
 

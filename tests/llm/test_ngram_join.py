@@ -97,6 +97,17 @@ def test_keeps_repeated_rows_once(spark):
     assert sorted(r.doc_id for r in kept) == [1, 3, 4, 5]
 
 
+def test_keeps_rows_without_id(spark):
+    docs = spark.createDataFrame(
+        [(None, "a b"), (3, "A b"), (None, "c d"), (None, "C d"), (None, "e"),
+         (None, None), (7, "f")], "doc_id long, text string")
+    kept = [(r.doc_id, r.text and r.text.lower())
+            for r in ngram_join.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(3, "a b"), (None, "c d"), (None, "e"), (None, None), (7, "f")],
+        key=str)
+
+
 def test_nulls_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "A b")],
                                  "doc_id long, text string")

@@ -376,8 +376,9 @@ def _node_texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each component, that with the smallest id.
 
-    A row that occurs several times stays once.  Rows without words are in no
-    component and all stay, apart from such repeats.
+    A row without an id stays if no row of its component has one.  A row that
+    occurs several times stays once.  Rows without words are in no component
+    and all stay, apart from such repeats.
     """
     keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
     rows = _grouped(keyed.select(F.col("doc_id").cast("long").alias("id"),
@@ -385,7 +386,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
                                  F.col("text").alias("_text")))
     alone = F.col("n") == 0
     first = rows.groupBy(alone, F.when(alone, F.col("key")).otherwise(
-        F.col("component"))).agg(F.min(F.struct("id", "key")).alias("first"))
+        F.col("component"))).agg(F.min(F.struct(
+            F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"))
     # Repeats collapse before the shuffle, so that many of one row are no load.
     return keyed.dropDuplicates(["_key"]).join(
         first.select(F.col("first.key").alias("_key")), "_key", "left_semi"
