@@ -8,29 +8,36 @@ import pytest
 from waitline.llm import language_model as lm
 
 
-def plain_scores(texts):
+def plain_scores(texts, order):
     """The same scores from dictionaries of counts."""
+    def count(words):
+        return Counter(tuple(words[i:i + n]) for n in range(1, order + 1)
+                       for i in range(len(words) - n + 1))
+
     split = [re.findall("[^\x20\x09-\x0d]+", t or "") for t in texts]
-    single = Counter(w for words in split for w in words)
-    pair = Counter(p for words in split for p in zip(words, words[1:]))
+    counts = [count(words) for words in split]
+    corpus = Counter()
+    for own in counts:
+        corpus.update(own)
     total = sum(map(len, split))
-    for words in split:
-        own, own_pair = Counter(words), Counter(zip(words, words[1:]))
-        score = 0
-        for i, w in enumerate(words):
-            rest = max(total - len(words), 1)
-            usual = max(single[w] - own[w], 1) / rest
-            if not i:
-                score += math.log(usual)
-                continue
-            p = words[i - 1], w
-            seen = pair[p] - own_pair[p]
-            score += math.log(
-                seen / (single[p[0]] - own[p[0]]) if seen else 0.4 * usual)
-        yield len(words), score
-
-
-def test_scores_match_plain_counts(spark, monkeypatch):
+    for words, own in zip(split, counts):
+        def others(gram):
+            return corpus[gram] - own[gram]
+
+        def value(gram):
+            if len(gram) == 1:
+                return max(others(gram), 1) / max(total - len(words), 1)
+            if others(gram):
+                return others(gram) / others(gram[:-1])
+            return 0.4 * value(gram[1:])
+
+        yield len(words), sum(
+            math.log(value(tuple(words[max(0, i + 1 - order):i + 1])))
+            for i in range(len(words)))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+def test_scores_match_plain_counts(spark, monkeypatch, order):
     monkeypatch.setattr(lm, "_CHUNK_BYTES", 400)
     monkeypatch.setattr(lm, "_PARTITION_BYTES", 3000)
     rng = random.Random(3)
@@ -39,15 +46,24 @@ def test_scores_match_plain_counts(spark, monkeypatch):
     docs = spark.createDataFrame(
         [(i, t, "x") for i, t in enumerate(texts)],
         "doc_id long, text string, chunk string")
-    found = {r.doc_id: r for r in lm.score_documents(docs).collect()}
+    found = {r.doc_id: r for r in lm.score_documents(
+        docs, order=order).collect()}
     assert len(found) == len(texts)
-    for i, (n, score) in enumerate(plain_scores(texts)):
+    for i, (n, score) in enumerate(plain_scores(texts, order)):
         assert found[i].n_words == n
         assert found[i].log_score == pytest.approx(score)
         assert found[i].mean_log_score == (
             pytest.approx(score / n) if n else None)
 
 
+def test_usual_pairs_in_unusual_order_score_lower(spark):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)),
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.log_score for r in lm.score_documents(docs).collect()}
+    assert found[4] == pytest.approx(math.log(2 / 12 * 2 / 2 * 0.4 * 2 / 4))
+
+
 def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b")],
                                  "doc_id long, text string")

@@ -1,8 +1,8 @@
 """Stupid-backoff scores of documents against the rest of their corpus.
 
 Documents are gathered into chunks of a few megabytes.  Each chunk sends its
-distinct words and word pairs, partitioned by hash, to the count tables and
-gets their corpus counts back; scores are then summed per document.  Only
+distinct n-grams, partitioned by hash, to the count tables and gets their
+corpus counts back; scores are then summed per document.  Only
 distinct n-grams of a chunk are shuffled, so frequent ones cost no more than
 rare ones and no task receives all places of one.
 """
@@ -24,9 +24,10 @@ from waitline.session import cut_lineage
 from waitline.sources.tables import read_table
 
 BACKOFF = 0.4
+ORDER = 3
 _CHUNK_BYTES = 2 << 20
-# Text whose n-grams one partition of the count tables holds.
-_PARTITION_BYTES = 16 << 20
+# Text whose n-grams of one length would fill a partition of the count tables.
+_PARTITION_BYTES = 32 << 20
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -59,19 +60,22 @@ def _texts(sizes: pa.Scalar, raw: pa.Scalar) -> tx.Texts:
                     np.append(0, np.cumsum(sizes.values.to_numpy())))
 
 
-def _grams(words: tx.Words) -> tuple[np.ndarray, np.ndarray]:
-    """First words of all pairs, and the hashes of all words and pairs."""
-    first, pairs = tx.window_hashes(words, 2)
-    return first, np.concatenate([words.hashes, pairs])
+def _grams(words: tx.Words, order: int
+           ) -> tuple[list[np.ndarray], np.ndarray]:
+    """First words of the n-grams of each length up to ``order``, and the
+    hashes of all, shorter ones first."""
+    longer = [tx.window_hashes(words, n) for n in range(2, order + 1)]
+    return ([np.arange(len(words.doc)), *(first for first, _ in longer)],
+            np.concatenate([words.hashes, *(hashes for _, hashes in longer)]))
 
 
-def _count_in_chunk(batches: Iterable[pa.RecordBatch], partitions: int
-                    ) -> Iterator[pa.RecordBatch]:
+def _count_in_chunk(batches: Iterable[pa.RecordBatch], partitions: int,
+                    order: int) -> Iterator[pa.RecordBatch]:
     """Distinct n-grams of each chunk and their counts, by hash range."""
     for batch in batches:
         for i in range(batch.num_rows):
             texts = _texts(batch.column("sizes")[i], batch.column("texts")[i])
-            _, grams = _grams(tx.split_words(texts, tx.SPACED))
+            _, grams = _grams(tx.split_words(texts, tx.SPACED), order)
             grams, counts = np.unique(grams, return_counts=True)
             cuts = np.searchsorted(grams, _bounds(partitions))
             steps = np.diff(grams, prepend=np.uint64(0))
@@ -112,38 +116,42 @@ def _count_in_corpus(batches: Iterable[pa.RecordBatch]
                 "totals": pa.array([_packed(found)], pa.binary())})
 
 
-def _scores(texts: tx.Texts, totals: np.ndarray, corpus_words: int
-            ) -> tuple[np.ndarray, np.ndarray]:
+def _scores(texts: tx.Texts, totals: np.ndarray, corpus_words: int,
+            order: int) -> tuple[np.ndarray, np.ndarray]:
     """Words of each text and the sum of their log scores.
 
     ``totals`` are corpus counts of the distinct n-grams in hash order.  A
     text's own n-grams do not count in its favour.
     """
     words = tx.split_words(texts, tx.SPACED)
-    n, size = len(texts), len(words.doc)
-    first, grams = _grams(words)
+    n = len(texts)
+    firsts, grams = _grams(words, order)
     _, index = np.unique(grams, return_inverse=True)
-    doc = np.concatenate([words.doc, words.doc[first]])
-    others = totals[index].astype(np.int64) - group_sizes(grams, doc)
+    doc = words.doc[np.concatenate(firsts)]
+    others = np.split(
+        totals[index].astype(np.int64) - group_sizes(grams, doc),
+        np.cumsum([len(first) for first in firsts])[:-1])
     own = np.bincount(words.doc, minlength=n)
-    single, pair = others[:size], others[size:]
     # Unseen words count as seen once, so that every score is finite.
     rest = np.maximum(corpus_words - own, 1)[words.doc]
-    log = np.log(np.maximum(single, 1) / rest)
-    inner = first + 1
-    log[inner] += np.log(BACKOFF)
-    seen = pair > 0
-    log[inner[seen]] = np.log(pair[seen] / single[first[seen]])
+    log = np.log(np.maximum(others[0], 1) / rest)
+    for k in range(1, order):
+        last = firsts[k] + k
+        log[last] += np.log(BACKOFF)
+        seen = others[k] > 0
+        before = np.searchsorted(firsts[k - 1], firsts[k][seen])
+        log[last[seen]] = np.log(others[k][seen] / others[k - 1][before])
     return own, np.bincount(words.doc, log, n)
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", order: int = ORDER) -> DataFrame:
     """Per row: ``doc_id, n_words, log_score, mean_log_score``.
 
-    A word scores its frequency after the word before it; where no other
-    document has that pair, 0.4 times its frequency among all words.  Repeated
-    rows support each other.  Null and empty texts have no words, a sum of 0
+    A word scores its frequency after the ``order - 1`` words before it.  Where
+    no other document has that n-gram, it scores 0.4 times what it scores after
+    one word less, down to its frequency among all words.  Repeated rows
+    support each other.  Null and empty texts have no words, a sum of 0
     and a null mean.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"),
@@ -155,9 +163,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id",
     corpus_words, size = (n or 0 for n in chunks.agg(
         F.sum("words"), F.sum(F.aggregate(
             "sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first())
-    partitions = 1 + size // _PARTITION_BYTES
+    partitions = 1 + order * size // _PARTITION_BYTES
     answers = chunks.select("chunk", "sizes", "texts").mapInArrow(
-        lambda b: _count_in_chunk(b, partitions),
+        lambda b: _count_in_chunk(b, partitions, order),
         "chunk long, part long, steps binary, counts binary").repartition(
         partitions, "part").sortWithinPartitions("part").mapInArrow(
         _count_in_corpus, "chunk long, part long, totals binary")
@@ -173,7 +181,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id",
                 found = batch.column("answers")[i].as_py() or []
                 totals = np.concatenate([np.zeros(0, np.uint64), *(
                     _unpacked(a["totals"]) for a in found)])
-                words, log = _scores(texts, totals, corpus_words)
+                words, log = _scores(texts, totals, corpus_words, order)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("ids")[i].values,
                     "n_words": pa.array(words, pa.int64()),
