@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline import schemas
+from waitline.sources.sinks import CSV_FORMAT
 from waitline.sources.tables import empty_frame, path_exists
 
 _ISO_DATE = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"
 
 
+def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A dimension file as ``write_dimension`` writes it."""
+    # No field equals this, so only a blank between commas becomes NULL.
+    return (spark.read.options(**CSV_FORMAT, multiLine="true",
+                               nullValue="\x00NULL").schema(schema).csv(path))
+
+
 def load_open_dates_raw(spark: SparkSession, path: str) -> DataFrame:
     """The stored opening-date rows as text; a missing table is empty.
 
@@ -20,8 +28,7 @@ def load_open_dates_raw(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return empty_frame(spark, schemas.OPEN_DATES_RAW)
     if path.endswith(".csv"):
-        df = (spark.read.option("header", "true")
-              .schema(schemas.OPEN_DATES_RAW).csv(path))
+        df = _read_csv(spark, path, schemas.OPEN_DATES_RAW)
     else:
         df = spark.read.parquet(path)
     return df.select(F.col("store_id").cast("bigint").alias("store_id"),
@@ -50,8 +57,5 @@ def load_stores(spark: SparkSession, path: str, csv: bool | None = None
     path's ending unless ``csv`` says it).  A missing dimension is an error:
     nothing can be identified without it."""
     if path.endswith(".csv") if csv is None else csv:
-        return (spark.read.option("header", "true")
-                .option("ignoreLeadingWhiteSpace", "false")
-                .option("ignoreTrailingWhiteSpace", "false")
-                .schema(schemas.STORES).csv(path))
+        return _read_csv(spark, path, schemas.STORES)
     return spark.read.parquet(path).select(*schemas.STORES.fieldNames())

@@ -32,6 +32,36 @@ def read_observations(spark: SparkSession, path: str, start=None, end=None,
                              "obs_date", start, end)
 
 
+def unreadable_days(spark: SparkSession, path: str, days: list) -> DataFrame:
+    """Days of a store partitioned by ``obs_date`` with a damaged file.
+
+    A file whose footer cannot be read counts on any day.  Files of ``days``
+    are read whole, since a file damaged in the middle yields its first rows:
+    their number is compared with what the footer states.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    rows = _reader(spark, True).schema(schemas.OBSERVATIONS).parquet(path)
+    # Needs no stored column, so the footers alone answer it.
+    stated = rows.groupBy(file).agg(F.count(F.lit(1)).alias("_stated"))
+    values = [c for c in schemas.OBSERVATION_COLUMNS if c != "obs_date"]
+    # A digest of every value makes Spark decode all of them.
+    read = (rows.filter(F.col("obs_date").isin(days))
+            .select(file, F.xxhash64(*values).alias("_hash"))
+            .groupBy("_file").agg(F.count(F.lit(1)).alias("_read"),
+                                  F.bit_xor("_hash").alias("_digest")))
+    files = (spark.read.format("binaryFile")
+             .option("pathGlobFilter", "*.parquet").load(path)
+             .select(F.col("path").alias("_file"), F.to_date("obs_date")
+                     .alias("obs_date")))
+    whole = F.col("_stated").isNotNull() & (
+        ~F.col("obs_date").isin(days) | F.coalesce(
+            (F.col("_read") == F.col("_stated"))
+            & (F.col("_digest").isNotNull() | (F.col("_read") == 0)),
+            F.col("_stated") == 0))
+    return (files.join(stated, "_file", "left").join(read, "_file", "left")
+            .filter(~whole).select("obs_date").distinct())
+
+
 _DAY_IN_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet$"
 
 
