@@ -192,3 +192,26 @@ def opening_ramp(observations: DataFrame, open_dates: DataFrame
                  .filter(F.col("_mean").isNotNull()))
     return per_store.groupBy("week").agg(
         F.count(F.lit(1)).alias("stores"), F.avg("_mean").alias("mean_wait"))
+
+
+def busy_day_index(observations: DataFrame) -> DataFrame:
+    """Per day and region, how long queues were compared with usual days.
+
+    Each store-day's mean wait is divided by the store's median on that
+    weekday, and the region's index is the median of these ratios, so no
+    store weighs more than another and 1 is an ordinary day.  Store-days
+    without waits, or whose usual wait is 0, are left out.  A store-day
+    belongs to the region of its first row.
+    """
+    level = (observations.groupBy("obs_date", "store_id")
+             .agg(F.avg("wait_data").alias("level"),
+                  F.min_by("region", "seq").alias("region"))
+             .filter(F.col("level").isNotNull())
+             .withColumn("weekday", iso_weekday(F.col("obs_date"))))
+    usual = level.groupBy("store_id", "weekday").agg(
+        F.median("level").alias("usual")).filter(F.col("usual") != 0)
+    return (level.join(usual, ["store_id", "weekday"])
+            .groupBy("obs_date", "region")
+            .agg(F.count(F.lit(1)).alias("stores"),
+                 F.median(F.col("level") / F.col("usual"))
+                 .alias("busy_index")))

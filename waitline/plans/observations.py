@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.functions.dates import as_date, yesterday_at
-from waitline.operators import alerts, groups, profiles, quality
+from waitline.operators import (alerts, groups, history_checks, profiles,
+                                quality)
+from waitline.session import cut_lineage
 from waitline.sources import dimensions
 from waitline.sources import responses as rsp
+from waitline.sources.legacy import read_legacy_files
 from waitline.sources.observations import read_observations
 from waitline.sources.tables import Tables
 
@@ -221,3 +224,26 @@ def opening_ramp(spark: SparkSession, root: str) -> DataFrame:
 def store_queue_groups(spark: SparkSession, root: str, k: int = 4
                        ) -> DataFrame:
     return groups.queue_groups(Tables(spark, root).observations, k)
+
+
+def busy_day_index(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.busy_day_index(Tables(spark, root).observations)
+
+
+def _latest_labelled(t: Tables) -> DataFrame:
+    """Latest responses, decoded once for the branches that read them."""
+    return cut_lineage(rsp.labelled(rsp.latest_responses(t.responses)),
+                       "latest")
+
+
+def gap_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Per missing store-day, why it is missing."""
+    t = Tables(spark, root)
+    return history_checks.gap_causes(t.observations, _latest_labelled(t),
+                                     read_legacy_files(t.legacy_files))
+
+
+def history_date_check(spark: SparkSession, root: str) -> DataFrame:
+    """Backfilled days against the one-day answers that match them."""
+    return history_checks.history_date_check(
+        _latest_labelled(Tables(spark, root)))

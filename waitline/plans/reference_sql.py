@@ -397,6 +397,19 @@ CATALOG_REGION_STATUS = """
     FROM (SELECT region FROM names UNION SELECT region FROM stores_raw) r
     LEFT JOIN per USING (region)"""
 
+BUSY_DAY_INDEX = """
+    WITH level AS (
+        SELECT obs_date, store_id, isodow(obs_date) AS weekday,
+               avg(wait_data) AS level, arg_min_null(region, seq) AS region
+        FROM observations GROUP BY obs_date, store_id
+        HAVING avg(wait_data) IS NOT NULL),
+    usual AS (SELECT store_id, weekday, median(level) AS usual
+              FROM level GROUP BY store_id, weekday)
+    SELECT obs_date, region, count(*) AS stores,
+           median(level / usual) AS busy_index
+    FROM level JOIN usual USING (store_id, weekday)
+    WHERE usual <> 0 GROUP BY obs_date, region"""
+
 # Registered report name -> reference SQL.
 BY_QUERY = {
     "read_observation_range": READ_OBSERVATION_RANGE,
@@ -435,4 +448,5 @@ BY_QUERY = {
     "catalog_duplicate_stores": CATALOG_DUPLICATE_STORES,
     "snapshot_changes": SNAPSHOT_CHANGES,
     "catalog_region_status": CATALOG_REGION_STATUS,
+    "busy_day_index": BUSY_DAY_INDEX,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from waitline import schemas
 from waitline.functions.dates import as_date
@@ -17,18 +17,22 @@ def _reader(spark: SparkSession, skip_corrupt: bool):
 
 
 def read_observations(spark: SparkSession, path: str, start=None, end=None,
-                      skip_corrupt: bool = False) -> DataFrame:
+                      skip_corrupt: bool = False,
+                      extra: list[str] | None = None) -> DataFrame:
     """Stored observations, optionally restricted to ``start <= obs_date <= end``.
 
     ``path`` may be a dataset partitioned by ``obs_date`` or files that carry
     ``obs_date`` as a column.  The date filter is a plain predicate on
     ``obs_date`` so that Catalyst prunes partitions or pushes it into the
     Parquet scan.  ``skip_corrupt`` skips unreadable files; it is for audits
-    and reports, never for data about to be rewritten.
+    and reports, never for data about to be rewritten.  ``extra`` names text
+    columns that some days have beyond the usual ones; others read as NULL.
     """
-    reader = _reader(spark, skip_corrupt)
-    df = reader.schema(schemas.OBSERVATIONS).parquet(path)
-    return filter_date_range(df.select(*schemas.OBSERVATION_COLUMNS),
+    extra = extra or []
+    schema = StructType([*schemas.OBSERVATIONS.fields, *(
+        StructField(name, StringType()) for name in extra)])
+    df = _reader(spark, skip_corrupt).schema(schema).parquet(path)
+    return filter_date_range(df.select(*schemas.OBSERVATION_COLUMNS, *extra),
                              "obs_date", start, end)
 
 

@@ -3,11 +3,14 @@
 All three read the responses table as a stream and keep their progress in a
 checkpoint folder, so a stopped stream resumes where it stopped.  Writes in
 ``foreachBatch`` are idempotent: a batch replayed after a failure rewrites
-the same days with the same content.
+the same days with the same content, and replaces what it had appended to
+side tables, where its rows lie in a partition of their own.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +39,20 @@ def _typed(batch: DataFrame, stores: DataFrame) -> DataFrame:
     return samples.attach_identity(samples.normalize_metrics(dated), stores)
 
 
+def _append_batch(rows: DataFrame, table: str, checkpoint: str, batch_id: int,
+                  by: str | None = None) -> None:
+    """Add a batch's rows to ``table``; a replay replaces them.
+
+    Partitions are named for the batch and the stream that it belongs to,
+    which its checkpoint folder identifies.
+    """
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    columns = [by, "batch"] if by else ["batch"]
+    (rows.withColumn("batch", F.lit(f"{stream}-{batch_id}"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(table))
+
+
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
            processing_time: str | None, name: str) -> StreamingQuery:
     writer = (df.writeStream.foreachBatch(handler)
@@ -78,7 +95,7 @@ def start_ingest(spark: SparkSession, responses_path: str, stores: DataFrame,
             if quarantine is not None:
                 bad = typed.filter(~F.col("valid")).select(
                     *schemas.RESPONSE_KEY, "fetched_at", "pos", "reason")
-                bad.write.mode("append").parquet(quarantine)
+                _append_batch(bad, quarantine, checkpoint, batch_id)
             good = typed.filter("valid").select(
                 *schemas.OBSERVATION_COLUMNS, *ORDER_FIELDS)
             days = [r[0] for r in good.select("obs_date").distinct()
@@ -87,8 +104,8 @@ def start_ingest(spark: SparkSession, responses_path: str, stores: DataFrame,
                 return
             # Small days get one file each, so the log does not fill with one
             # per task and day; a large day is split over several tasks.
-            (good.hint("rebalance", "obs_date").write.mode("append")
-             .partitionBy("obs_date").parquet(landed))
+            _append_batch(good.hint("rebalance", "obs_date"), landed,
+                          checkpoint, batch_id, by="obs_date")
         finally:
             typed.unpersist()
         log = (spark.read.parquet(landed)
@@ -171,48 +188,27 @@ def start_status_monitor(spark: SparkSession, responses_path: str,
                          ) -> StreamingQuery:
     """Count landed responses per fetch hour, label and store.
 
-    A native stateful aggregation (no watermark, so nothing is dropped as
-    late) emits updated groups; each batch replaces those groups in
-    ``table``, partitioned by fetch day.  ``status_monitor_view`` rolls them
-    up per hour and label.
+    Each batch adds its own counts to ``table``, partitioned by fetch day, so
+    the stream keeps no state and late rows count too.
+    ``status_monitor_view`` adds them up per hour and label.
     """
     stream = read_stream(spark, responses_path,
                          max_files_per_trigger=max_files_per_trigger)
-    labelled = rsp.labelled(stream).select(
-        F.date_trunc("hour", "fetched_at").alias("hour_start"), "label",
-        "store_id")
-    counts = labelled.groupBy("hour_start", "label", "store_id").agg(
-        F.count(F.lit(1)).alias("responses"))
-    key = ["hour_start", "label", "store_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_job_conf(spark)
-        upd = batch.withColumn("day", F.to_date("hour_start"))
-        days = [r[0] for r in upd.select("day").distinct().collect()]
-        if not days:
-            return
-        merged = upd
-        if path_exists(spark, table):
-            old = spark.read.parquet(table).filter(F.col("day").isin(days))
-            merged = old.join(upd.select(*key), key, "left_anti") \
-                .unionByName(upd)
-        staged = cut_lineage(merged)
-        (staged.hint("rebalance", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(table))
+        counts = rsp.labelled(batch).groupBy(
+            F.date_trunc("hour", "fetched_at").alias("hour_start"), "label",
+            "store_id").agg(F.count(F.lit(1)).alias("responses"))
+        by_day = counts.withColumn("day", F.to_date("hour_start"))
+        _append_batch(by_day.hint("rebalance", "day"), table, checkpoint,
+                      batch_id, by="day")
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint)
-              .queryName("waitline-status-monitor"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _start(stream, handle, checkpoint, available_now, processing_time,
+                  "waitline-status-monitor")
 
 
 def status_monitor_view(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table)
-    return (rows.groupBy("hour_start", "label")
+    """Per fetch hour and label: responses and distinct stores."""
+    return (spark.read.parquet(table).groupBy("hour_start", "label")
             .agg(F.sum("responses").cast("bigint").alias("responses"),
-                 F.count(F.lit(1)).alias("stores")))
+                 F.countDistinct("store_id").alias("stores")))
