@@ -114,47 +114,54 @@ def likeness(a: str, b: str) -> Column:
         F.greatest((same / BINS - chance) / (1 - chance), F.lit(0.0)))
 
 
-def with_successor(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>``: the value of the row with the next smaller
-    ``doc_id``; after the last row comes the first.
-
-    Null ids come last, and rows with equal ids follow each other by
-    ``columns``.  Rows are dealt to blocks of neighbouring ids, and the first
-    row of each block also visits the block before it, so each row moves once
-    and no task sees more than its blocks.  ``rows`` is read several times;
-    only ids are read but for the last.
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal rows to blocks of neighbouring ``doc_id``s: adds ``block, guest``.
+
+    The first row of each block, by falling id, also visits the block before
+    it, where it is a guest.  Each row thus meets its successor, though no
+    task sees more than its blocks.  Only ids are read to set this up.
     """
     key = F.col("doc_id")
     n = rows.count()
     blocks = min(1 + n // BLOCK_ROWS, MAX_BLOCKS)
     # Ids that stand for all when borders are set; no row depends on them.
     every = 1 + n // (blocks * _SAMPLED_PER_BLOCK)
-    some = sorted(r.doc_id for r in rows.where(
-        F.pmod(F.xxhash64(key), F.lit(every)) == 0).select(
-        "doc_id").where(key.isNotNull()).distinct().collect())
-    borders = _constant(some[::_SAMPLED_PER_BLOCK], "array<bigint>")
+    some = sorted(r.doc_id for r in rows.where(key.isNotNull() & (
+        F.pmod(F.xxhash64(key), F.lit(every)) == 0)).select(
+        "doc_id").distinct().collect())[::_SAMPLED_PER_BLOCK]
 
     # Binary search for the number of borders that are not above the id.
+    borders = _constant(some, "array<bigint>")
     steps = [1 << i for i in range(len(some).bit_length())][::-1]
     block = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, s:
                         F.when(F.get(borders, at + s - 1) <= key, at + s)
-                        .otherwise(at))
-    dealt = rows.select("*", once(block.alias("block")))
-    found = sorted((r.block, r.first) for r in dealt.groupBy("block").agg(
+                        .otherwise(at)) if some else F.lit(0)
+    found = sorted((r.block, r.first) for r in rows.select(
+        "doc_id", block.alias("block")).groupBy("block").agg(
         F.max("doc_id").alias("first")).collect())
-    # The row with the greatest id of each block ends the block above it.
     first, above = ([None] * (len(some) + 1) for _ in range(2))
     for (b, doc_id), (up, _) in zip(found, found[1:] + found[:1]):
         first[b], above[b] = doc_id, up
-    stay = F.struct("block", F.lit(False).alias("guest"))
-    visit = F.struct(F.get(_constant(above, "array<int>"), F.col("block"))
+
+    dealt = rows.select("*", once(block.alias("_own")))
+    stay = F.struct(F.col("_own").alias("block"), F.lit(False).alias("guest"))
+    visit = F.struct(F.get(_constant(above, "array<int>"), F.col("_own"))
                      .alias("block"), F.lit(True).alias("guest"))
     leads = key.eqNullSafe(F.get(_constant(first, "array<bigint>"),
-                                 F.col("block")))
-    order = Window.partitionBy("block").orderBy(
-        "guest", key.desc_nulls_last(), *columns)
+                                 F.col("_own")))
     return dealt.select(*rows.columns, F.inline(F.when(
-        leads, F.array(stay, visit)).otherwise(F.array(stay)))).select(
+        leads, F.array(stay, visit)).otherwise(F.array(stay))))
+
+
+def with_successor(dealt: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next_<column>`` to the rows of ``in_blocks``: the value of the
+    row with the next smaller ``doc_id``; after the last comes the first.
+
+    Null ids come last; rows with equal ids follow each other by ``columns``.
+    """
+    order = Window.partitionBy("block").orderBy(
+        "guest", F.desc_nulls_last("doc_id"), *columns)
+    return dealt.select(
         "*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns)
     ).where(~F.col("guest")).drop("block", "guest")
 
@@ -170,9 +177,9 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id",
     texts are empty; repeated rows get a row each; ids are whole numbers and
     may be null; other columns are ignored.
     """
-    rows = with_fingerprint(docs.select(
+    rows = with_fingerprint(in_blocks(docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text")),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"))),
         "text", "fingerprint")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = with_successor(rows, ["text", "fingerprint"]).select(
