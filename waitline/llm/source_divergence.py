@@ -22,8 +22,10 @@ _NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BILLION = 1_000_000_000
 MAX_INT = 2**31 - 1
-# Distinct terms whose vocabulary the driver and every task hold at a time.
+# Terms that the driver and every task hold at a time, as a vocabulary.
 SLICE_TERMS = 2_000_000
+# One term in so many is counted to learn how large the vocabulary is.
+_ESTIMATE_BY = 64
 
 GROUP = ["lang", "source"]
 
@@ -67,9 +69,10 @@ def term_counts(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     of the terms, so memory does not grow with it.
     """
     words = cut_lineage(_words(docs), "words")
-    distinct = words.select(F.explode("words").alias("word")).agg(
-        F.approx_count_distinct("word")).first()[0]
-    slices = 1 + distinct // SLICE_TERMS
+    some = words.select(F.explode("words").alias("word")).where(
+        F.pmod(F.xxhash64("word"), F.lit(_ESTIMATE_BY)) == 0)
+    often = some.groupBy("word").count().where(F.col("count") >= min_docs)
+    slices = 1 + _ESTIMATE_BY * often.count() // SLICE_TERMS
     found = None
     for i in range(slices):
         part = words if slices == 1 else words.withColumn("words", F.filter(
@@ -132,12 +135,16 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
     right = left.select("lang", "term", F.col("source").alias("item"),
                         F.col("share").alias("other"),
                         F.col("none").alias("other_none"))
-    shared = left.join(right, ["lang", "term"]).where(
-        F.col("source") != F.col("item")).groupBy(*key).agg(
+    def gap(p: str, p_none: str, q: str, q_none: str) -> Column:
+        return F.sum(_departure(p, q) - _departure(p, q_none)
+                     - _departure(p_none, q))
+    both = cut_lineage(left.join(right, ["lang", "term"]).where(
+        F.col("source") < F.col("item")).groupBy(*key).agg(
         (-F.count("*")).alias("used"),
-        F.sum(_departure("share", "other")
-              - _departure("share", "other_none")
-              - _departure("none", "other")).alias("value"))
+        gap("share", "none", "other", "other_none").alias("there"),
+        gap("other", "other_none", "share", "none").alias("back")), "shared")
+    shared = both.select(*key, "used", F.col("there").alias("value")).union(
+        both.select("lang", "item", "source", "used", "back"))
     sums = own.union(others).union(shared).groupBy(*key).agg(
         F.sum("used").alias("used"), F.sum("value").alias("value"))
     unused = F.col("terms") - F.coalesce("used", F.lit(0))
