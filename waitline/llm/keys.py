@@ -19,3 +19,14 @@ def keyed(docs: DataFrame, text_col: str) -> DataFrame:
         KEY[0]: F.xxhash64(text),
         KEY[1]: F.xxhash64(F.lit(1), text),
     })
+
+
+def plainly_named(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` with its columns numbered, and the new names of ``names``.
+
+    An operator can then add columns of its own, whatever the caller's are
+    called.
+    """
+    numbered = [f"in{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*numbered), [numbered[docs.columns.index(name)]
+                                  for name in names]

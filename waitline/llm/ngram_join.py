@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from waitline.llm import text as tx
 from waitline.llm.components import components
+from waitline.llm.keys import plainly_named
 from waitline.session import cut_lineage
 from waitline.sources.tables import read_table
 
@@ -380,10 +381,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     occurs several times stays once.  Rows without words are in no component
     and all stay, apart from such repeats.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
-    rows = _grouped(keyed.select(F.col("doc_id").cast("long").alias("id"),
+    plain, [id_col, text_col] = plainly_named(docs, "doc_id", "text")
+    keyed = plain.withColumn("_key", F.xxhash64(*plain.columns))
+    rows = _grouped(keyed.select(F.col(id_col).cast("long").alias("id"),
                                  F.col("_key").alias("key"),
-                                 F.col("text").alias("_text")))
+                                 F.col(text_col).alias("_text")))
     alone = F.col("n") == 0
     first = rows.groupBy(alone, F.when(alone, F.col("key")).otherwise(
         F.col("component"))).agg(F.min(F.struct(
@@ -391,7 +393,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     # Repeats collapse before the shuffle, so that many of one row are no load.
     return keyed.dropDuplicates(["_key"]).join(
         first.select(F.col("first.key").alias("_key")), "_key", "left_semi"
-    ).select(docs.columns)
+    ).select(plain.columns).toDF(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

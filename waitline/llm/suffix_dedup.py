@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.llm import text as tx
-from waitline.llm.keys import KEY, keyed
+from waitline.llm.keys import KEY, keyed, plainly_named
 from waitline.llm.suffix_array import common_prefixes, suffix_order
 from waitline.session import cut_lineage
 from waitline.sources.tables import read_table
@@ -183,6 +183,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text",
     null, empty and shorter texts.  Repeated rows are copies of each other.
     All other columns are returned as they are, whatever their names.
     """
+    names = [*docs.columns, spans_col]
+    docs, [text_col] = plainly_named(docs, text_col)
     rows = keyed(docs, text_col)
     texts = rows.select(*KEY, F.col(text_col).alias("_text")).where(
         F.octet_length("_text") >= width)
@@ -209,8 +211,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text",
              .groupBy(*KEY).agg(F.collect_set(F.struct(
                  (F.col("begin") + F.col("first")).alias("first"),
                  (F.col("begin") + F.col("last")).alias("last")))
-                 .alias(spans_col)))
-    return rows.join(spans, KEY, "left").drop(*KEY)
+                 .alias("spans")))
+    return rows.join(spans, KEY, "left").drop(*KEY).toDF(*names)
 
 
 def _merged(spans: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,9 +236,9 @@ def remove_repeated(docs: DataFrame, text_col: str = "text",
     whole.  Null, empty and short texts are returned unchanged; a text that
     consists of repeated strings alone becomes empty.
     """
-    spans_col = "_repeated_spans"
-    marked = repeated_spans(docs, text_col, width, spans_col)
-    names = docs.columns
+    plain, [text_col] = plainly_named(docs, text_col)
+    marked = repeated_spans(plain, text_col, width)
+    names = plain.columns
     at = names.index(text_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +253,7 @@ def remove_repeated(docs: DataFrame, text_col: str = "text",
             columns[at] = pa.array(texts, batch.column(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return marked.mapInArrow(run, docs.schema)
+    return marked.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

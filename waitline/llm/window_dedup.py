@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.llm import text as tx
-from waitline.llm.keys import KEY, keyed
+from waitline.llm.keys import KEY, keyed, plainly_named
 from waitline.session import cut_lineage
 from waitline.sources.tables import read_table
 
@@ -159,6 +159,8 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id",
     """
     spans = "_order long, begin long, windows long"
     keys = f"{KEY[0]} long, {KEY[1]} long"
+    names = [*docs.columns, spans_col]
+    docs, [id_col, text_col] = plainly_named(docs, id_col, text_col)
     rows = keyed(docs, text_col).withColumn("_order", F.coalesce(
         F.col(id_col).cast("long"), F.lit(-2**63)))
     texts = rows.select(*KEY, "_order", F.col(text_col).alias("_text")).where(
@@ -180,8 +182,9 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id",
     last = F.col("begin") + F.col("windows") + width - 1
     merged = found.union(settled).groupBy(*KEY, "_order").agg(F.collect_set(
         F.struct(F.col("begin").alias("first"), last.alias("last")))
-        .alias(spans_col))
-    return rows.join(merged, [*KEY, "_order"], "left").drop(*KEY, "_order")
+        .alias("spans"))
+    return rows.join(merged, [*KEY, "_order"], "left").drop(
+        *KEY, "_order").toDF(*names)
 
 
 def _kept_words(texts: tx.Texts, spans: pa.Array) -> Iterator[tuple]:
@@ -206,8 +209,9 @@ def remove_seen_windows(docs: DataFrame, id_col: str = "doc_id",
 
     A text that loses words has the others joined by single spaces.
     """
-    marked = repeated_windows(docs, id_col, text_col, width, "_spans")
-    names, at = docs.columns, docs.columns.index(text_col)
+    plain, [id_col, text_col] = plainly_named(docs, id_col, text_col)
+    marked = repeated_windows(plain, id_col, text_col, width)
+    names, at = plain.columns, plain.columns.index(text_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in tx.text_chunks(batches, text_col):
@@ -219,7 +223,7 @@ def remove_seen_windows(docs: DataFrame, id_col: str = "doc_id",
             columns[at] = pa.array(new, batch.column(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return marked.mapInArrow(run, docs.schema)
+    return marked.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
