@@ -49,3 +49,14 @@ def test_held_out_accuracy_per_store(spark, data_dir):
     total = sum(r.mae * r.cells for r in acc)
     base = sum(r.baseline_mae * r.cells for r in acc)
     assert total < base
+
+
+def test_nothing_stored_gives_no_forecast(spark, data_dir):
+    from waitline.operators import forecast
+    from waitline.sources.tables import Tables
+    stored = Tables(spark, f"{data_dir}/sf0.001").observations
+    usual = forecast.forecast(stored, stored.agg({"obs_date": "max"}).first()[0])
+    for day in (None, stored.first().obs_date):
+        empty = forecast.forecast(stored.limit(0), day)
+        assert empty.count() == 0
+        assert empty.dtypes == usual.dtypes

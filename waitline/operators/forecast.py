@@ -27,6 +27,9 @@ from waitline.functions.clock import clock_minutes
 
 SLOT_MINUTES = 15
 FEATURES = ["weekday_profile", "recent_slot", "store_level"]
+FORECAST = ("store_id long, forecast_date date, weekday int, slot_start string, "
+            "predicted_wait double, " + ", ".join(f"{f} double"
+                                                  for f in FEATURES))
 _EPOCH = "1970-01-01"
 
 
@@ -122,11 +125,17 @@ def features_as_of(observations: DataFrame, as_of: dt.date,
             .join(level, "store_id", "inner"))
 
 
-def forecast(observations: DataFrame, as_of: dt.date, horizon_days: int = 7,
-             model: WaitModel | None = None) -> DataFrame:
-    """Predicted wait per store, coming day and clock slot."""
-    model = model or fit(training_rows(
-        observations.filter(F.col("obs_date") <= F.lit(as_of))))
+def forecast(observations: DataFrame, as_of: dt.date | None,
+             horizon_days: int = 7, model: WaitModel | None = None
+             ) -> DataFrame:
+    """Predicted wait per store, coming day and clock slot; no rows where no
+    waits are stored to learn from (``as_of`` may then be None)."""
+    known = observations.filter(F.col("obs_date") <= F.lit(as_of))
+    if model is None:
+        rows = training_rows(known)
+        if as_of is None or rows.isEmpty():
+            return observations.sparkSession.createDataFrame([], FORECAST)
+        model = fit(rows)
     rows = model.predict(features_as_of(observations, as_of, horizon_days))
     minutes = F.col("slot") * SLOT_MINUTES
     slot_text = F.format_string("%02d:%02d", (minutes / 60).cast("int"),
