@@ -29,9 +29,13 @@ SIMILAR_PERCENT = 80
 # Counters of the frequency table; its size does not depend on the corpus.
 _CELL_BITS = 22
 _BAND = 1.25
+# Text that a task turns into shingles at a time; bounds its memory.
+_CHUNK_BYTES = 1 << 20
 _SALT_ROWS = 500
 # Each set's parity sketch: 64 bits a column, one flipped by every shingle.
 _SKETCH = [f"s{i}" for i in range(8)]
+# The smallest of a set's index tokens in each of eight classes of tokens.
+_LEAST = [f"t{i}" for i in range(8)]
 
 
 def shingles(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -80,27 +84,28 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in tx.text_chunks(batches, "_text"):
+    for batch, texts in tx.text_chunks(batches, "_text", _CHUNK_BYTES):
         doc, hashes = shingles(texts)
         size, node = _nodes(doc, hashes, len(texts))
         sketch = _sketches(doc, hashes, len(texts))
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("id"), "key": batch.column("key"),
-            "n": pa.array(size, pa.int64()), "node": node} | {c: np.ascontiguousarray(x)
-                             for c, x in zip(_SKETCH, sketch.T)})
+            "text_key": batch.column("text_key"),
+            "n": pa.array(size, pa.int64()), "node": node} | {
+                c: np.ascontiguousarray(x)
+                for c, x in zip(_SKETCH, sketch.T)})
 
 
 def _count_cells(batches: Iterable[pa.RecordBatch]
                  ) -> Iterator[pa.RecordBatch]:
     """One partial frequency table per task, in slices."""
     total = np.zeros(1 << _CELL_BITS, np.int64)
-    for _, texts in tx.text_chunks(batches, "_text"):
-        total += np.bincount(_cells(shingles(texts)[1]),
-                             minlength=len(total))
-    yield pa.RecordBatch.from_pydict({
-        "part": pa.array(range(64), pa.int64()),
-        "counts": pa.array([x.tobytes() for x in total.reshape(64, -1)],
-                           pa.binary())})
+    for _, texts in tx.text_chunks(batches, "_text", _CHUNK_BYTES):
+        np.add.at(total, _cells(shingles(texts)[1]), 1)
+    for part, counts in enumerate(total.reshape(64, -1)):
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array([part], pa.int64()),
+            "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
 def _add_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +179,7 @@ def signatures(doc: np.ndarray, hashes: np.ndarray, size: np.ndarray,
 
 def _index(counts):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in tx.text_chunks(batches, "_text"):
+        for _, texts in tx.text_chunks(batches, "_text", _CHUNK_BYTES):
             doc, hashes = shingles(texts)
             size, node = _nodes(doc, hashes, len(texts))
             _, chosen = np.unique(node, return_index=True)
@@ -223,7 +228,7 @@ def _shared_batch(rows: np.ndarray) -> pa.RecordBatch:
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with its group's first, which comes before it."""
     center, known = None, None
-    for batch, texts in tx.zipped_chunks(batches, "_text"):
+    for batch, texts in tx.zipped_chunks(batches, "_text", _CHUNK_BYTES):
         doc, hashes = shingles(texts)
         bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
         a, b = (batch.column(c).to_pylist() for c in ("a", "b"))
@@ -245,11 +250,13 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "b": pa.array([x for _, x in links], pa.int64())})
 
 
-def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, rows: DataFrame, facts: DataFrame
+             ) -> DataFrame:
     """Those of the node pairs ``a, b`` whose sets are similar enough.
 
-    ``rows`` holds all texts; only those of the pairs' nodes are shuffled.  A
-    node with many partners is compared with them in several groups.
+    ``rows`` holds all texts and ``facts`` their nodes; only texts of the
+    pairs' nodes are read as words.  A node with many partners is compared
+    with them in several groups.
     """
     pairs = cut_lineage(pairs, "pairs")
     sizes = pairs.groupBy("a").agg(F.count("*").alias("partners"))
@@ -262,8 +269,10 @@ def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("b"), salts + 1).alias("salt"))
     # Written first, so that Spark knows its size when it joins the texts.
     places = cut_lineage(heads.union(others), "places")
-    texts = _node_texts(rows, cut_lineage(places.select("node").distinct(),
-                                          "needed"))
+    needed = cut_lineage(places.select("node").distinct().join(
+        facts, "node").groupBy("node").agg(F.min("text_key").alias("text_key")
+                                           ), "needed")
+    texts = _node_texts(rows, needed)
     return cut_lineage(places.join(texts, "node").repartition("a", "salt")
                        .sortWithinPartitions("a", "salt", "b")
                        .select("a", "b", "_text")
@@ -284,6 +293,51 @@ def _may_link(n: str, m: str) -> Column:
         <= (100 - SIMILAR_PERCENT) * (F.col(n) + F.col(m)))
 
 
+def _at_first_token() -> Column:
+    """Whether ``token`` is where a pair of sets that share it is listed.
+
+    Sets with many tokens in common nearly always have the same least token
+    in some class, and are listed only there; others at each common token.
+    """
+    return F.col("token") == F.coalesce(
+        *(F.when(F.col(c) == F.col(f"{c}b"), F.col(c)) for c in _LEAST),
+        "token")
+
+
+def _candidates(shared: DataFrame, labels: DataFrame, sketches: DataFrame
+                ) -> DataFrame:
+    """Node pairs ``a, b`` with a common token in different components.
+
+    Sizes and sketches rule out most pairs before they become rows.
+    """
+    placed = shared.join(labels, "node", "left").select(
+        "token", "node", "n",
+        F.coalesce("component", "node").alias("component"))
+    # Of tokens that the same nodes hold, one is enough.
+    tokens = placed.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("set"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("set2")
+    ).where("low != high").groupBy("holders", "set", "set2").agg(
+        F.min("token").alias("token")).select("token")
+    apart = cut_lineage(placed.join(tokens, "token"), "apart")
+    least = apart.groupBy("node").agg(*(
+        F.min(F.when(F.pmod("token", F.lit(len(_LEAST))) == i,
+                     F.col("token"))).alias(c)
+        for i, c in enumerate(_LEAST)))
+    left = cut_lineage(apart.join(sketches.join(least, "node"), "node"),
+                       "compared")
+    right = left.select("token", F.col("node").alias("b"),
+                        F.col("n").alias("m"),
+                        F.col("component").alias("other"),
+                        *(F.col(c).alias(f"{c}b") for c in _SKETCH + _LEAST))
+    return left.join(right, "token").where(
+        (F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
+        & _at_first_token() & _may_link("n", "m")
+    ).select(F.col("node").alias("a"), "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id``.
@@ -312,8 +366,10 @@ def _grouped(rows: DataFrame) -> DataFrame:
     ``n`` counts the text's shingles.  Linked texts have the same component;
     that of texts without shingles means nothing.
     """
-    facts = cut_lineage(rows.mapInArrow(
-        _describe, "id long, key long, n long, node long, " + ", ".join(
+    facts = cut_lineage(rows.withColumn(
+        "text_key", F.xxhash64("_text")).mapInArrow(
+        _describe, "id long, key long, text_key long, n long, node long, "
+        + ", ".join(
             f"{c} long" for c in _SKETCH)), "nodes")
     counts = rows.sparkSession.sparkContext.broadcast(frequency_table(rows))
     shared = cut_lineage(rows.select("_text").mapInArrow(
@@ -332,29 +388,13 @@ def _grouped(rows: DataFrame) -> DataFrame:
         F.col("center_n").alias("n"), F.col("n").alias("m")).distinct().join(
         sketches, "node").join(others, "b").where(_may_link("n", "m")).select(
         F.col("node").alias("a"), "b"), "stars")
-    links = _similar(stars, rows)
+    links = _similar(stars, rows, facts)
     labels = components(links)
 
     # What one token still leaves in different components is compared too.
-    placed = shared.join(labels, "node", "left").select(
-        "token", "node", "n",
-        F.coalesce("component", "node").alias("component"))
-    apart = placed.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low != high").select("token")
-    # Sketches rule out most of these pairs before they become rows.
-    left = cut_lineage(placed.join(apart, "token").join(sketches, "node"),
-                       "apart")
-    right = left.select("token", F.col("node").alias("b"),
-                        F.col("n").alias("m"),
-                        F.col("component").alias("other"),
-                        *(F.col(c).alias(f"{c}b") for c in _SKETCH))
-    rest = left.join(right, "token").where(
-        (F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
-        & _may_link("n", "m")
-    ).select(F.col("node").alias("a"), "b").distinct(
-    ).join(stars, ["a", "b"], "left_anti")
-    labels = components(links.union(_similar(rest, rows)))
+    rest = _candidates(shared, labels, sketches).join(
+        stars, ["a", "b"], "left_anti")
+    labels = components(links.union(_similar(rest, rows, facts)))
 
     return cut_lineage(facts.join(labels, "node", "left").select(
         "id", "key", "n", F.coalesce("component", "node").alias("component")),
@@ -362,15 +402,17 @@ def _grouped(rows: DataFrame) -> DataFrame:
 
 
 def _node_texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One compressed text for each of ``nodes``."""
+    """One compressed text for each of ``nodes`` (``node, text_key``)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in tx.text_chunks(batches, "_text"):
+        for _, texts in tx.text_chunks(batches, "_text", _CHUNK_BYTES):
             node = _nodes(*shingles(texts), len(texts))[1]
             _, first = np.unique(node, return_index=True)
             yield pa.RecordBatch.from_pydict({
                 "node": node[first], "_text": tx.zipped(texts, first)})
 
-    found = rows.select("_text").mapInArrow(run, "node long, _text binary")
+    found = rows.join(nodes, F.xxhash64("_text") == F.col("text_key"),
+                      "left_semi").select("_text").mapInArrow(
+        run, "node long, _text binary")
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
