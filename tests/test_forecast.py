@@ -60,3 +60,20 @@ def test_nothing_stored_gives_no_forecast(spark, data_dir):
         empty = forecast.forecast(stored.limit(0), day)
         assert empty.count() == 0
         assert empty.dtypes == usual.dtypes
+
+
+def test_features_are_trailing_means_and_computed_once(spark):
+    first = dt.date(2025, 1, 6)
+    obs = spark.createDataFrame(
+        [("r", 1, "s", clock, wait + day, first + dt.timedelta(days=day))
+         for day in range(9) for clock, wait in (("10:00", 10), ("11:00", 30))],
+        "region string, store_id long, store_name string, time string, "
+        "wait_data long, obs_date date")
+    rows = forecast.training_rows(obs)
+    # Read back from where they were written, for a fit reads them repeatedly.
+    assert rows.inputFiles()
+    last = rows.orderBy(F.desc("day"), "slot").first()
+    assert (last.slot, last.wait) == (40, 18)
+    assert last.weekday_profile == 11   # a week before
+    assert last.recent_slot == 14       # days 1 to 7
+    assert last.store_level == 24       # both slots of these days

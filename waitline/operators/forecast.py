@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.functions.clock import clock_minutes
+from waitline.session import cut_lineage
 
 SLOT_MINUTES = 15
 FEATURES = ["weekday_profile", "recent_slot", "store_level"]
@@ -46,33 +47,34 @@ def slot_means(observations: DataFrame) -> DataFrame:
             .withColumn("weekday", (F.weekday("obs_date") + 1).cast("int")))
 
 
-def _trailing(df: DataFrame) -> DataFrame:
-    """Attach the trailing-mean features for each row's own day."""
-    by_slot = Window.partitionBy("store_id", "slot").orderBy("day")
-    by_weekday = Window.partitionBy("store_id", "slot", "weekday") \
-        .orderBy("day")
+def _trailing(cells: DataFrame) -> DataFrame:
+    """Attach the trailing-mean features for each row's own day.
+
+    All windows run over rows arranged by store, so the rows move once.
+    """
     weighted = F.col("wait") * F.col("n")
 
-    def mean(w, days):
-        frame = w.rangeBetween(-days, -1)
+    def mean(days, *keys):
+        frame = (Window.partitionBy("store_id", *keys).orderBy("day")
+                 .rangeBetween(-days, -1))
         return F.sum(weighted).over(frame) / F.sum("n").over(frame)
-    daily = (df.groupBy("store_id", "day")
-             .agg((F.sum(weighted) / F.sum("n")).alias("level"),
-                  F.sum("n").alias("level_n")))
-    by_store = Window.partitionBy("store_id").orderBy("day").rangeBetween(-7, -1)
-    level = daily.select(
-        "store_id", "day",
-        (F.sum(F.col("level") * F.col("level_n")).over(by_store)
-         / F.sum("level_n").over(by_store)).alias("store_level"))
-    return (df.withColumn("weekday_profile", mean(by_weekday, 28))
-            .withColumn("recent_slot", mean(by_slot, 7))
-            .join(level, ["store_id", "day"], "left"))
+    return (cells.repartition("store_id")
+            .withColumn("store_level", mean(7))
+            .withColumn("recent_slot", mean(7, "slot"))
+            .withColumn("weekday_profile", mean(28, "slot", "weekday")))
+
+
+def _complete(cells: DataFrame) -> DataFrame:
+    """Slot means with all their features, written once: a fit reads its rows
+    several times."""
+    rows = _trailing(cells).dropna(subset=["store_id", "day", *FEATURES])
+    return cut_lineage(rows.select("store_id", "day", "slot", "wait", "n",
+                                   *FEATURES), "features")
 
 
 def training_rows(observations: DataFrame) -> DataFrame:
     """Store-day-slot means with their trailing features (complete rows)."""
-    rows = _trailing(slot_means(observations))
-    return rows.dropna(subset=FEATURES)
+    return _complete(slot_means(observations))
 
 
 @dataclasses.dataclass
@@ -103,7 +105,12 @@ def fit(train: DataFrame, reg_param: float = 0.0) -> WaitModel:
 def features_as_of(observations: DataFrame, as_of: dt.date,
                    horizon_days: int) -> DataFrame:
     """Features for each store, slot and coming day after ``as_of``."""
-    cells = slot_means(observations).filter(F.col("obs_date") <= F.lit(as_of))
+    return _coming(slot_means(observations.filter(
+        F.col("obs_date") <= F.lit(as_of))), as_of, horizon_days)
+
+
+def _coming(cells: DataFrame, as_of: dt.date, horizon_days: int
+            ) -> DataFrame:
     last = F.datediff(F.lit(as_of), F.lit(_EPOCH))
     weighted = F.col("wait") * F.col("n")
 
