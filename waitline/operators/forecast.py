@@ -137,13 +137,15 @@ def forecast(observations: DataFrame, as_of: dt.date | None,
              ) -> DataFrame:
     """Predicted wait per store, coming day and clock slot; no rows where no
     waits are stored to learn from (``as_of`` may then be None)."""
-    known = observations.filter(F.col("obs_date") <= F.lit(as_of))
+    # Written once: the fit and the features of coming days both read them.
+    cells = cut_lineage(slot_means(observations.filter(
+        F.col("obs_date") <= F.lit(as_of))), "slots")
     if model is None:
-        rows = training_rows(known)
+        rows = _complete(cells)
         if as_of is None or rows.isEmpty():
             return observations.sparkSession.createDataFrame([], FORECAST)
         model = fit(rows)
-    rows = model.predict(features_as_of(observations, as_of, horizon_days))
+    rows = model.predict(_coming(cells, as_of, horizon_days))
     minutes = F.col("slot") * SLOT_MINUTES
     slot_text = F.format_string("%02d:%02d", (minutes / 60).cast("int"),
                                 (minutes % 60).cast("int"))
