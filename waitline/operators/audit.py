@@ -96,37 +96,52 @@ def check_blocks(observations: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def compare_rows(observations: DataFrame, sources: DataFrame,
-                 blocks: DataFrame) -> DataFrame:
+                 blocks: DataFrame, tasks: int | None = None,
+                 only_differing: bool = False) -> DataFrame:
     """Pair stored rows (in ``seq`` order) with source positions for every
-    ``same_length`` block, one row per pair and compared column."""
-    same = blocks.filter(F.col("status") == F.lit(SAME_LENGTH)).select(
-        "obs_date", "store_id")
-    w = Window.partitionBy("obs_date", "store_id").orderBy("seq")
-    stored = (observations.join(same, ["obs_date", "store_id"], "left_semi")
-              .withColumn("row", (F.row_number().over(w) - 1).cast("int")))
-    src = (sources.join(same, ["obs_date", "store_id"], "left_semi")
-           .select("obs_date", "store_id", *METRICS,
-                   F.posexplode("times").alias("row", "time")))
-    src = src.select("obs_date", "store_id", F.col("row").cast("int"),
-                     F.col("time").alias("src_time"),
-                     *[F.get(F.col(m), F.col("row")).alias(f"src_{m}")
-                       for m in METRICS])
-    paired = stored.join(src, ["obs_date", "store_id", "row"], "inner")
+    ``same_length`` block, one row per pair and compared column.
+
+    A source stays one row of arrays, from which each stored row takes its
+    position, so stored rows are shuffled and sorted once.  ``tasks`` is the
+    number of tasks they are dealt to; by default Spark chooses it.
+    ``only_differing`` returns just the values that differ.
+    """
+    key = ["obs_date", "store_id"]
+
+    def dealt(df: DataFrame) -> DataFrame:
+        return df if tasks is None else df.repartition(tasks, *key)
+    same = blocks.filter(F.col("status") == F.lit(SAME_LENGTH)).select(*key)
+    w = Window.partitionBy(*key).orderBy("seq")
+    stored = dealt(observations.select(*key, "seq", *COMPARED)).withColumn(
+        "row", (F.row_number().over(w) - 1).cast("int"))
+    src = dealt(sources.join(same, key, "left_semi").select(
+        *key, *[F.col(c).alias(f"_{c}") for c in ("times", *METRICS)]))
+    # A merge join keeps the order of the window and one source at a time.
+    paired = stored.join(src.hint("merge"), key).select(
+        *key, "row", *COMPARED, F.get("_times", F.col("row")).alias("src_time"),
+        *[F.get(f"_{m}", F.col("row")).alias(f"src_{m}") for m in METRICS])
 
     def equal(c: str) -> F.Column:
         # Clock text goes through the text rule; metrics are numbers on both
-        # sides, so the same rule is applied to them directly.
+        # sides, so the same rule is applied to them directly.  Most clocks
+        # are the same text, which needs no further look.
         if c == "time":
-            return tolerant_equal(F.col("time"), F.col("src_time"))
+            return F.when(F.col("time") == F.col("src_time"), F.lit(True)
+                          ).otherwise(tolerant_equal(F.col("time"),
+                                                     F.col("src_time")))
         return tolerant_equal_numbers(F.col(c).cast("double"),
                                       F.col(f"src_{c}"))
+    if only_differing:
+        # Most rows have no difference; their values are not made into text.
+        paired = paired.filter(~F.forall(F.array(*map(equal, COMPARED)),
+                                         lambda same_value: same_value))
     entries = [F.struct(F.lit(i).alias("col_idx"), F.lit(c).alias("column"),
                         F.col(c).cast("string").alias("stored_value"),
                         F.col(f"src_{c}").cast("string").alias("source_value"),
                         equal(c).alias("equal"))
                for i, c in enumerate(COMPARED)]
-    return paired.select("obs_date", "store_id", "row",
-                         F.inline(F.array(*entries)))
+    compared = paired.select(*key, "row", F.inline(F.array(*entries)))
+    return compared.filter(~F.col("equal")) if only_differing else compared
 
 
 def audit_verdicts(blocks: DataFrame, comparisons: DataFrame) -> DataFrame:

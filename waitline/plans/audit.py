@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.operators import audit as ops
+from waitline.operators.joins import tasks_for
 from waitline.session import cut_lineage
 from waitline.sources.observations import read_observations
 from waitline.sources.tables import Tables
@@ -75,11 +76,19 @@ def _sources(t: Tables) -> DataFrame:
     return cut_lineage(ops.one_day_sources(t.responses))
 
 
+def _blocks(observations: DataFrame, sources: DataFrame
+            ) -> tuple[DataFrame, int]:
+    """The checked blocks, written once, and how many tasks the stored rows
+    that they count need."""
+    blocks = cut_lineage(ops.check_blocks(observations, sources), "blocks")
+    return blocks, tasks_for(blocks.agg(F.sum("stored_rows")).first()[0])
+
+
 def compare_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sources = _sources(t)
-    blocks = ops.check_blocks(_stored(t), sources)
-    return ops.compare_rows(_stored(t), sources, blocks).drop("col_idx")
+    blocks, tasks = _blocks(_stored(t), sources)
+    return ops.compare_rows(_stored(t), sources, blocks, tasks).drop("col_idx")
 
 
 def sampled_audit(spark: SparkSession, root: str, seed: str = DEFAULT_SEED,
@@ -96,10 +105,11 @@ def audit_all(observations: DataFrame, responses: DataFrame) -> DataFrame:
     """One verdict per store-day that has a landed one-day response.  The
     decoded sources are written once, as every branch reads them."""
     sources = cut_lineage(ops.one_day_sources(responses))
-    obs = observations.join(sources.select("obs_date", "store_id"),
-                            ["obs_date", "store_id"], "left_semi")
-    blocks = ops.check_blocks(obs, sources)
-    return ops.audit_verdicts(blocks, ops.compare_rows(obs, sources, blocks))
+    blocks, tasks = _blocks(observations, sources)
+    blocks = blocks.join(sources.select("obs_date", "store_id"),
+                         ["obs_date", "store_id"], "left_semi")
+    return ops.audit_verdicts(blocks, ops.compare_rows(
+        observations, sources, blocks, tasks, only_differing=True))
 
 
 def full_audit(spark: SparkSession, root: str) -> DataFrame:
