@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waitline import schemas
 from waitline.operators import audit as ops
+from waitline.operators.joins import tasks_for
 from waitline.operators.samples import explode_samples, normalize_metrics
 from waitline.plans.audit import audit_all
 from waitline.session import apply_job_conf, cut_lineage, scratch_path
@@ -49,11 +50,17 @@ def repair(spark: SparkSession, root: str, target: str) -> RepairResult:
                          "source")
     invalid = source.filter(~F.col("valid")).groupBy(*STORE_DAY).agg(
         F.concat(F.lit("invalid "), F.min("reason")).alias("reason"))
-    names = (stored.join(failed, STORE_DAY, "left_semi").groupBy(*STORE_DAY)
+    # Stored and new rows of a store-day meet in one of as many tasks as the
+    # new rows need.
+    tasks = tasks_for(source.count())
+    names = (stored.join(failed, STORE_DAY, "left_semi")
+             .select(*STORE_DAY, "seq", "region", "store_name")
+             .repartition(tasks, *STORE_DAY).groupBy(*STORE_DAY)
              .agg(F.min_by(F.struct("region", "store_name"), "seq")
                   .alias("_id")))
     new_rows = cut_lineage(
-        source.join(invalid, STORE_DAY, "left_anti").join(names, STORE_DAY)
+        source.repartition(tasks, *STORE_DAY)
+        .join(invalid, STORE_DAY, "left_anti").join(names, STORE_DAY)
         .withColumn("seq", F.col("pos"))
         .select("*", "_id.region", "_id.store_name")
         .select(*schemas.OBSERVATION_COLUMNS), "repaired")
@@ -63,10 +70,13 @@ def repair(spark: SparkSession, root: str, target: str) -> RepairResult:
     # Days are bounded by the calendar; listed, they prune the store's scan.
     days = [r[0] for r in new_rows.select("obs_date").distinct().collect()]
     if days:
-        kept = stored.filter(F.col("obs_date").isin(days)).join(
-            new_rows.select(*STORE_DAY).distinct(), STORE_DAY, "left_anti")
+        touched = stored.filter(F.col("obs_date").isin(days))
+        kept = touched.join(new_rows.select(*STORE_DAY).distinct(),
+                            STORE_DAY, "left_anti")
         apply_job_conf(spark)
-        write_observations(kept.unionByName(new_rows), target)
+        write_observations(kept.unionByName(new_rows), target,
+                           tasks=tasks_for(touched.count()
+                                           + new_rows.count()))
     return RepairResult(new_rows, unrepaired)
 
 
