@@ -110,6 +110,27 @@ def test_nightly_run_survives_a_refused_refresh(spark, data_dir, scratch):
     assert os.path.isdir(f"{scratch}/quarantine")
 
 
+def test_nightly_run_decodes_answers_once(spark, data_dir, scratch,
+                                          monkeypatch):
+    root, left = f"{data_dir}/odd", []
+    audit_all = audit.audit_all
+
+    def audited(observations, responses, *decoded):
+        left.extend(r[0] for r in responses.select("chunk_start").collect())
+        return audit_all(observations, responses, *decoded)
+    monkeypatch.setattr(audit, "audit_all", audited)
+    result = nightly.run_nightly(spark, root, "2026-02-01", "2026-02-07",
+                                 f"{scratch}/store", f"{scratch}/stores")
+    assert not [day for day in left
+                if dt.date(2026, 2, 1) <= day <= dt.date(2026, 2, 7)]
+    # Verdicts are those of an audit that decodes everything itself.
+    whole = audit_all(result.load.observations, Tables(spark, root).responses)
+    expected = {r.obs_date: r["count"] for r in
+                whole.groupBy("obs_date").count().collect()}
+    assert {r.obs_date: r.tested for r in result.report.collect()
+            if r.tested} == expected
+
+
 def test_archive_with_an_unreadable_day(spark, scratch):
     archive, days = f"{scratch}/archive", [DAY, DAY + dt.timedelta(1)]
     os.makedirs(archive)

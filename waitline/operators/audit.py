@@ -72,8 +72,13 @@ def select_store_days(observations: DataFrame, sample: DataFrame
 def one_day_sources(responses: DataFrame) -> DataFrame:
     """The latest one-day response per store and day, decoded and labelled,
     keyed by ``(store_id, obs_date)``."""
-    latest = rsp.labelled(rsp.latest_responses(rsp.one_day(responses)))
-    return latest.withColumnRenamed("chunk_start", "obs_date").drop(
+    return as_sources(rsp.labelled(rsp.latest_responses(
+        rsp.one_day(responses))))
+
+
+def as_sources(latest_labelled: DataFrame) -> DataFrame:
+    """Decoded latest one-day responses, keyed like stored store-days."""
+    return latest_labelled.withColumnRenamed("chunk_start", "obs_date").drop(
         "chunk_end")
 
 

@@ -101,10 +101,17 @@ def audit_report(spark: SparkSession, root: str, seed: str = DEFAULT_SEED,
     return run_sampled_audit(spark, root, seed, n_days, n_stores).report
 
 
-def audit_all(observations: DataFrame, responses: DataFrame) -> DataFrame:
+def audit_all(observations: DataFrame, responses: DataFrame,
+              decoded: DataFrame | None = None) -> DataFrame:
     """One verdict per store-day that has a landed one-day response.  The
-    decoded sources are written once, as every branch reads them."""
+    decoded sources are written once, as every branch reads them.
+
+    ``decoded`` holds latest one-day responses that a job has decoded and
+    written already; ``responses`` are then those of other days.
+    """
     sources = cut_lineage(ops.one_day_sources(responses))
+    if decoded is not None:
+        sources = sources.unionByName(ops.as_sources(decoded))
     blocks, tasks = _blocks(observations, sources)
     blocks = blocks.join(sources.select("obs_date", "store_id"),
                          ["obs_date", "store_id"], "left_semi")

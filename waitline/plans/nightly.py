@@ -48,7 +48,15 @@ def run_nightly(spark: SparkSession, root: str, start, end, target: str,
                              open_dates_target=open_dates_target,
                              quarantine_target=quarantine_target,
                              stores=stores)
-    verdicts = audit.audit_all(load.observations, t.responses)
+    # The load has decoded every answer of its days.  Samples can be dated
+    # outside them, and only the answers of such days are still to decode.
+    read = ingest.touched_days(load.answers.select(
+        F.col("chunk_start").alias("obs_date")))
+    other = [day for day in ingest.touched_days(load.observations)
+             if day not in read]
+    verdicts = audit.audit_all(
+        load.observations, t.responses.filter(F.col("chunk_start").isin(other)),
+        load.answers)
     audited = verdicts.groupBy("obs_date").agg(
         F.count(F.lit(1)).alias("tested"),
         F.count_if(F.col("verdict") == PASS).alias("passed"))
