@@ -6,6 +6,9 @@ from collections import Counter
 import pytest
 
 from waitline.llm import language_model as lm
+from waitline.session import cut_lineage
+
+FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def plain_scores(texts, order):
@@ -69,3 +72,19 @@ def test_null_ids_and_empty_table(spark):
                                  "doc_id long, text string")
     assert lm.score_documents(docs).count() == 2
     assert lm.score_documents(docs.limit(0)).count() == 0
+
+
+def test_disk_holds_n_grams_of_one_length_at_a_time(spark, monkeypatch):
+    freed = []
+
+    def cut(df, name):
+        freed.append((name, spark.conf.get(FREE, "false")))
+        return cut_lineage(df, name)
+
+    monkeypatch.setattr(lm, "cut_lineage", cut)
+    before = spark.conf.get(FREE, "false")
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b d")],
+                                 "doc_id long, text string")
+    assert lm.score_documents(docs, order=3).count() == 2
+    assert freed == [("chunks", before), *[("counts", "true")] * 3]
+    assert spark.conf.get(FREE, "false") == before

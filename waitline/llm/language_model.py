@@ -4,13 +4,15 @@ Documents are gathered into chunks of a few megabytes.  Each chunk sends its
 distinct n-grams, partitioned by hash, to the count tables and gets their
 corpus counts back; scores are then summed per document.  Only
 distinct n-grams of a chunk are shuffled, so frequent ones cost no more than
-rare ones and no task receives all places of one.
+rare ones and no task receives all places of one.  N-grams of each length are
+counted in turn, so that the disk holds the hashes of one length at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,14 @@ from pyspark.sql import functions as F
 
 from waitline.llm import text as tx
 from waitline.llm.statistics import group_sizes
-from waitline.session import cut_lineage
+from waitline.session import cut_lineage, shuffles_freed
 from waitline.sources.tables import read_table
 
 BACKOFF = 0.4
 ORDER = 3
 _CHUNK_BYTES = 2 << 20
-# Text whose n-grams of one length would fill a partition of the count tables.
-_PARTITION_BYTES = 32 << 20
+# Text whose n-grams of one length fill a partition of the count tables.
+_PARTITION_BYTES = 24 << 20
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -60,22 +62,20 @@ def _texts(sizes: pa.Scalar, raw: pa.Scalar) -> tx.Texts:
                     np.append(0, np.cumsum(sizes.values.to_numpy())))
 
 
-def _grams(words: tx.Words, order: int
-           ) -> tuple[list[np.ndarray], np.ndarray]:
-    """First words of the n-grams of each length up to ``order``, and the
-    hashes of all, shorter ones first."""
-    longer = [tx.window_hashes(words, n) for n in range(2, order + 1)]
-    return ([np.arange(len(words.doc)), *(first for first, _ in longer)],
-            np.concatenate([words.hashes, *(hashes for _, hashes in longer)]))
+def _grams(words: tx.Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each n-gram of one length."""
+    if length == 1:
+        return np.arange(len(words.doc)), words.hashes
+    return tx.window_hashes(words, length)
 
 
 def _count_in_chunk(batches: Iterable[pa.RecordBatch], partitions: int,
-                    order: int) -> Iterator[pa.RecordBatch]:
+                    length: int) -> Iterator[pa.RecordBatch]:
     """Distinct n-grams of each chunk and their counts, by hash range."""
     for batch in batches:
         for i in range(batch.num_rows):
             texts = _texts(batch.column("sizes")[i], batch.column("texts")[i])
-            _, grams = _grams(tx.split_words(texts, tx.SPACED), order)
+            _, grams = _grams(tx.split_words(texts, tx.SPACED), length)
             grams, counts = np.unique(grams, return_counts=True)
             cuts = np.searchsorted(grams, _bounds(partitions))
             steps = np.diff(grams, prepend=np.uint64(0))
@@ -103,12 +103,17 @@ def _count_in_corpus(batches: Iterable[pa.RecordBatch]
     """Answer each chunk with the corpus counts of its n-grams, in order."""
     for table in tx.whole_groups(batches, "part"):
         grams = [np.cumsum(_unpacked(s.as_py())) for s in table["steps"]]
-        counts = [_unpacked(c.as_py()) for c in table["counts"]]
-        size = np.array([len(g) for g in grams])
-        _, index = np.unique(np.concatenate(grams), return_inverse=True)
-        # Sums of whole numbers are exact in floating point up to 2 ** 53.
-        total = np.bincount(index, np.concatenate(counts).astype(float))
-        total = total.astype(np.uint64)[index]
+        size = [len(g) for g in grams]
+        grams = np.concatenate(grams)
+        order = np.argsort(grams)
+        grams = grams[order]
+        new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        repeats = np.diff(np.append(new, len(grams)))
+        del grams
+        counts = np.concatenate([_unpacked(c.as_py())
+                                 for c in table["counts"]])
+        total = np.empty_like(counts)
+        total[order] = np.repeat(np.add.reduceat(counts[order], new), repeats)
         for i, found in enumerate(np.split(total, np.cumsum(size)[:-1])):
             yield pa.RecordBatch.from_pydict({
                 "chunk": table["chunk"].slice(i, 1).combine_chunks(),
@@ -120,27 +125,30 @@ def _scores(texts: tx.Texts, totals: np.ndarray, corpus_words: int,
             order: int) -> tuple[np.ndarray, np.ndarray]:
     """Words of each text and the sum of their log scores.
 
-    ``totals`` are corpus counts of the distinct n-grams in hash order.  A
-    text's own n-grams do not count in its favour.
+    ``totals`` are corpus counts of the distinct n-grams of each length in
+    hash order, shorter ones first.  A text's own n-grams do not count in its
+    favour.
     """
     words = tx.split_words(texts, tx.SPACED)
     n = len(texts)
-    firsts, grams = _grams(words, order)
-    _, index = np.unique(grams, return_inverse=True)
-    doc = words.doc[np.concatenate(firsts)]
-    others = np.split(
-        totals[index].astype(np.int64) - group_sizes(grams, doc),
-        np.cumsum([len(first) for first in firsts])[:-1])
     own = np.bincount(words.doc, minlength=n)
-    # Unseen words count as seen once, so that every score is finite.
-    rest = np.maximum(corpus_words - own, 1)[words.doc]
-    log = np.log(np.maximum(others[0], 1) / rest)
-    for k in range(1, order):
-        last = firsts[k] + k
-        log[last] += np.log(BACKOFF)
-        seen = others[k] > 0
-        before = np.searchsorted(firsts[k - 1], firsts[k][seen])
-        log[last[seen]] = np.log(others[k][seen] / others[k - 1][before])
+    for length in range(1, order + 1):
+        first, grams = _grams(words, length)
+        distinct, index = np.unique(grams, return_inverse=True)
+        others = (totals[:len(distinct)][index].astype(np.int64)
+                  - group_sizes(grams, words.doc[first]))
+        totals = totals[len(distinct):]
+        if length == 1:
+            # Unseen words count as seen once, so that every score is finite.
+            rest = np.maximum(corpus_words - own, 1)[words.doc]
+            log = np.log(np.maximum(others, 1) / rest)
+        else:
+            last = first + length - 1
+            log[last] += np.log(BACKOFF)
+            seen = others > 0
+            before = np.searchsorted(shorter_first, first[seen])
+            log[last[seen]] = np.log(others[seen] / shorter[before])
+        shorter_first, shorter = first, others
     return own, np.bincount(words.doc, log, n)
 
 
@@ -163,15 +171,20 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id",
     corpus_words, size = (n or 0 for n in chunks.agg(
         F.sum("words"), F.sum(F.aggregate(
             "sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first())
-    partitions = 1 + order * size // _PARTITION_BYTES
-    answers = chunks.select("chunk", "sizes", "texts").mapInArrow(
-        lambda b: _count_in_chunk(b, partitions, order),
-        "chunk long, part long, steps binary, counts binary").repartition(
-        partitions, "part").sortWithinPartitions("part").mapInArrow(
-        _count_in_corpus, "chunk long, part long, totals binary")
-    joined = chunks.join(answers.groupBy("chunk").agg(F.array_sort(
-        F.collect_list(F.struct("part", "totals"))).alias("answers")),
-        "chunk", "left")
+    partitions = 1 + size // _PARTITION_BYTES
+    answers = []
+    for length in range(1, order + 1):
+        found = chunks.select("chunk", "sizes", "texts").mapInArrow(
+            partial(_count_in_chunk, partitions=partitions, length=length),
+            "chunk long, part long, steps binary, counts binary").repartition(
+            partitions, "part").sortWithinPartitions("part").mapInArrow(
+            _count_in_corpus, "chunk long, part long, totals binary")
+        with shuffles_freed(docs.sparkSession):
+            answers.append(cut_lineage(found, "counts").withColumn(
+                "length", F.lit(length)))
+    joined = chunks.join(reduce(DataFrame.union, answers).groupBy("chunk").agg(
+        F.array_sort(F.collect_list(F.struct("length", "part", "totals"))
+                     ).alias("answers")), "chunk", "left")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
