@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from waitline.llm import source_divergence as sd
 
@@ -78,3 +79,18 @@ def test_empty_tables(spark):
                                       (2, None, "en", "b", None)], SCHEMA)
     assert sorted(map(tuple, sd.compare_sources(no_terms).collect())) == [
         ("en", "a", "pair", "b", 0, 1), ("en", "b", "pair", "a", 0, 1)]
+
+
+def test_repeated_terms_are_listed_few_times(spark, monkeypatch):
+    cut, held = sd.cut_lineage, {}
+
+    def keep(df, name):
+        held[name] = cut(df, name)
+        return held[name]
+    monkeypatch.setattr(sd, "cut_lineage", keep)
+    docs = spark.range(2000).select(
+        F.lit("a b c d").alias("text"), F.lit("en").alias("lang"),
+        F.concat(F.lit("s"), F.col("id") % 2).alias("source"))
+    assert sd.compare_sources(docs).count() == 2
+    # The texts have 8000 words.
+    assert held["words"].select(F.explode("words")).count() < 1000
